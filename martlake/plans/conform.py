@@ -99,15 +99,22 @@ def reject_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
                       for t in TABLES])
 
 
+def count_rows(frames: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Row counts of several frames keyed by (table_name, measure), pivoted to
+    one row per table_name with one column per measure."""
+    parts = [df.select(F.lit(table).alias("table_name"), F.lit(measure).alias("measure"))
+             for (table, measure), df in frames.items()]
+    measures = list(dict.fromkeys(m for _, m in frames))
+    return (union_all(parts).groupBy("table_name")
+            .agg(*[F.count_if(F.col("measure") == m).alias(m) for m in measures]))
+
+
 def _stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
-    parts = []
+    frames = {}
     for t in TABLES:
-        kept = lake.read(spark, lake.conformed_path(t.spec.name)).agg(
-            F.count(F.lit(1)).alias("conformed_rows"))
-        qa = lake.read(spark, lake.qa_path(t.spec.name)).agg(F.count(F.lit(1)).alias("qa_rows"))
-        parts.append(kept.crossJoin(qa).select(F.lit(t.spec.name).alias("table_name"),
-                                               "conformed_rows", "qa_rows"))
-    return union_all(parts)
+        frames[(t.spec.name, "conformed_rows")] = lake.read(spark, lake.conformed_path(t.spec.name))
+        frames[(t.spec.name, "qa_rows")] = lake.read(spark, lake.qa_path(t.spec.name))
+    return count_rows(frames)
 
 
 def conform_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -177,17 +184,16 @@ def landing_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write each raw table back with exact repeated rows removed; report
     rows in, rows out and rows dropped per table."""
     lake = new_lake(spark)
-    out = []
+    frames = {}
     for t in TABLES:
         df = raw_table(spark, raw_dir, t.source)
-        rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
         path = lake.path("dedup", t.source)
         lake.replace(df.distinct(), path)
-        rows_out = lake.read(spark, path).agg(F.count(F.lit(1)).alias("rows_out"))
-        out.append(rows_in.crossJoin(rows_out).select(
-            F.lit(t.source).alias("table_name"), "rows_in", "rows_out",
-            (F.col("rows_in") - F.col("rows_out")).alias("dropped")))
-    return union_all(out)
+        frames[(t.source, "rows_in")] = df
+        frames[(t.source, "rows_out")] = lake.read(spark, path)
+    return count_rows(frames).select(
+        "table_name", "rows_in", "rows_out",
+        (F.col("rows_in") - F.col("rows_out")).alias("dropped"))
 
 
 def bad_value_report(spark: SparkSession, raw_dir: str) -> DataFrame:
