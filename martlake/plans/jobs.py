@@ -8,7 +8,8 @@ table is scanned a second time just to be counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ from martlake.sources.storage import Lake, external_table_sink
 SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
 
 
+# Tables of one stage are independent; their jobs are submitted concurrently
+# so small tables do not leave the cluster idle while a large one runs.
+STAGE_PARALLELISM = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]],
+                     parallelism: int = STAGE_PARALLELISM) -> list[object]:
+    """Run independent Spark actions from a few driver threads; results keep
+    the order of ``tasks`` and the first failure is raised."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class MissingColumns(ValueError):
     """A landed table lacks columns that conforming or publishing needs."""
 
@@ -52,11 +69,13 @@ def ingest_job(spark: SparkSession, delivery_dir: str, lake: Lake, prefix: str,
     manifest = source_manifest(spark, delivery_dir, prefix)
     files = manifest.select("table_name", "path").collect()
     check_delivery(source_completeness(manifest, required_landing_names(prefix)))
-    out = []
-    for f in sorted(files, key=lambda r: r.table_name):
+    def land(f):
         landed = load_date_stamp(csv_scan(spark, f.path), loading_date)
-        rows = _write_counted(landed, lambda d, n=f.table_name: lake.replace(d, lake.landing_path(n)))
-        out.append((f.table_name, rows, loading_date))
+        return _write_counted(landed, lambda d: lake.replace(d, lake.landing_path(f.table_name)))
+
+    ordered = sorted(files, key=lambda r: r.table_name)
+    counts = run_concurrently([lambda f=f: land(f) for f in ordered])
+    out = [(f.table_name, rows, loading_date) for f, rows in zip(ordered, counts)]
     return spark.createDataFrame(out, "table_name string, rows bigint, loading_date string")
 
 
@@ -89,10 +108,9 @@ def conform_job(spark: SparkSession, landed: Mapping[str, DataFrame], lake: Lake
     problems = {k: v for k, v in problems.items() if v}
     if problems:
         raise MissingColumns(f"landing tables lack expected columns: {problems}")
-    out = []
-    for t in tables:
-        kept, rejected = conform_table(spark, landed[t.spec.name], t.spec, lake)
-        out.append((t.spec.name, kept, rejected))
+    results = run_concurrently(
+        [lambda t=t: conform_table(spark, landed[t.spec.name], t.spec, lake) for t in tables])
+    out = [(t.spec.name, kept, rejected) for t, (kept, rejected) in zip(tables, results)]
     return spark.createDataFrame(
         out, "table_name string, conformed_rows bigint, rejected_rows bigint")
 
@@ -112,12 +130,11 @@ def transform_job(spark: SparkSession, lake: Lake, prefix: str) -> DataFrame:
     and register it as external catalog table ``<prefix>_<name>``.
     Returns table_name, rows."""
     star = build_star(conformed_tables(spark, lake))
-    out = []
-    for name in STAR_TABLES:
-        rows = _write_counted(star[name], lambda d, n=name: external_table_sink(
+    counts = run_concurrently([
+        lambda n=name: _write_counted(star[n], lambda d: external_table_sink(
             d, f"{prefix}_{n}", lake.star_path(n), lake.fmt))
-        out.append((name, rows))
-    return spark.createDataFrame(out, "table_name string, rows bigint")
+        for name in STAR_TABLES])
+    return spark.createDataFrame(list(zip(STAR_TABLES, counts)), "table_name string, rows bigint")
 
 
 STAGES = ("ingest", "conform", "transform")
