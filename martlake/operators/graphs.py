@@ -50,8 +50,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                    max_rounds: int = 500) -> DataFrame:
+EXTRAPOLATE_EVERY = 6
+
+
+def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+                    max_rounds: int = 1000) -> DataFrame:
     """PageRank on the weighted co-purchase graph of ``baskets`` (columns
     basket, item; one row per distinct pair), without building item pairs.
 
@@ -61,6 +64,12 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
     outgoing share minus its own share.  Each round costs two aggregations
     over the basket-item rows, however large a basket is.  Only baskets with
     at least two items take part.  Returns item, rank (ranks sum to 1).
+
+    Power iteration alone shrinks the error by only ``damping`` per round
+    when the graph has many components.  Those slowest error terms have
+    eigenvalue ±damping, so every few rounds the estimate is extrapolated as
+    (x_k − d²·x_{k−2}) / (1 − d²), which removes them exactly (power
+    extrapolation, Haveliwala et al. 2003); plain rounds then remove the rest.
     """
     sized = baskets.join(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("size")),
                          "basket").filter(F.col("size") >= 2)
@@ -71,25 +80,29 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("item", F.lit(0.0).alias("rank"))
-    ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n_nodes)), 0)
+    ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n_nodes))
+                     .withColumn("_old", F.col("rank")), 0)
     incidence = sized.select("basket", "item")
+    d2 = damping * damping
     for round_no in range(1, max_rounds + 1):
         share = ranks.select("item", (F.col("rank") / F.col("out_weight")).alias("share"))
         basket_share = (incidence.join(share, "item")
                         .groupBy("basket").agg(F.sum("share").alias("basket_share")))
         received = (incidence.join(basket_share, "basket")
                     .groupBy("item").agg(F.sum("basket_share").alias("received")))
+        stepped = (F.lit((1 - damping) / n_nodes) + F.lit(damping) * (
+            F.coalesce("received", F.lit(0.0)) - F.col("degree") * F.col("rank") / F.col("out_weight")))
+        if round_no % EXTRAPOLATE_EVERY == 0:
+            # ranks.rank is x_{k-1} and ranks._old is x_{k-2}; stepped is x_k
+            stepped = (stepped - F.lit(d2) * F.col("_old")) / F.lit(1 - d2)
         new = (ranks.join(received, "item", "left")
-               .select("item", "out_weight", "degree",
-                       (F.lit((1 - damping) / n_nodes) + F.lit(damping) * (
-                           F.coalesce("received", F.lit(0.0))
-                           - F.col("degree") * F.col("rank") / F.col("out_weight")))
-                       .alias("rank"),
+               .select("item", "out_weight", "degree", stepped.alias("rank"),
                        F.col("rank").alias("_old")))
         new = _persist(new, round_no)
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks.unpersist()
-        ranks = new.drop("_old")
-        if change is not None and change < tol:
+        ranks = new
+        if change is not None and change < tol and round_no % EXTRAPOLATE_EVERY != 0:
             break
+    basket_pagerank.rounds = round_no
     return ranks.select("item", "rank")

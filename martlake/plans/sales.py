@@ -311,3 +311,25 @@ def freight_ratio_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.sum("freight").alias("freight"),
     ).withColumn("freight_ratio",
                  F.when(F.col("price") != 0, F.col("freight") / F.col("price")))
+
+
+SAMPLE_FRACTION = 0.01
+_HASH_BUCKETS = 1_000_000
+
+
+def order_sample_by_status(spark: SparkSession, raw_dir: str, seed: int = 42,
+                           fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """A reproducible sample of orders within each status for manual audit.
+
+    Each order is drawn independently with probability ``fraction`` by a
+    seeded hash of its id, so the same seed always draws the same orders and
+    no shuffle or per-group sort is needed.  An order's status is the
+    earliest-sorting normalised status among its rows.
+    """
+    m = Marketplace(spark, raw_dir)
+    statuses = m.orders.groupBy("order_id").agg(
+        F.min(normalize_status("order_status")).alias("order_status"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(_HASH_BUCKETS))
+    return (m.order_entities.join(statuses, "order_id", "inner")
+            .filter(draw < F.lit(int(fraction * _HASH_BUCKETS)))
+            .select("order_id", "order_status", "purchase_time"))
