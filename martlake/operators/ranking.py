@@ -40,15 +40,19 @@ def value_counts_below(df: DataFrame, groups: Sequence[str], value: str,
     only decide how work is split.
     """
     groups = list(groups)
-    if not groups:
-        ranked = value_counts_below(df.withColumn("_all", F.lit(0)), ["_all"], value, buckets)
-        return ranked.drop("_all")
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, 1000).alias("_cuts"))
-    keyed = join_null_safe(counts, cuts, groups)
+    if groups:
+        cuts = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+        keyed = join_null_safe(counts, cuts, groups)
+    else:
+        # one group: its few cut points come back as a literal array
+        found = counts.agg(F.percentile_approx(value, probs, 1000)).first()[0] or []
+        keyed = counts.withColumn("_cuts", F.array(*[F.lit(c) for c in found]).cast(
+            f"array<{counts.schema[value].dataType.simpleString()}>"))
+        counts, groups = counts.withColumn("_all", F.lit(0)), ["_all"]
+        keyed = keyed.withColumn("_all", F.lit(0))
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
     by_bucket = keyed.groupBy(*groups, "_bucket").agg(F.sum("cnt").alias("_bucket_rows"))
@@ -60,9 +64,10 @@ def value_counts_below(df: DataFrame, groups: Sequence[str], value: str,
         F.sum("_bucket_rows").over(w_groups).alias("n"))
     within = Window.partitionBy(*groups, "_bucket").orderBy(value)
     ranked = keyed.withColumn("_before", F.sum("cnt").over(within) - F.col("cnt"))
-    return (join_null_safe(ranked, offsets, [*groups, "_bucket"])
-            .select(*groups, value, "cnt",
-                    (F.col("_offset") + F.col("_before")).alias("below"), "n"))
+    out = (join_null_safe(ranked, offsets, [*groups, "_bucket"])
+           .select(*groups, value, "cnt",
+                   (F.col("_offset") + F.col("_before")).alias("below"), "n"))
+    return out.drop("_all")
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,

@@ -72,10 +72,14 @@ def duplicates(df: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
     key_stats = per_key.agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("n") > 1).alias("repeated_keys"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    both = (key_stats.withColumn("_k", F.lit(0))
-            .join(F.broadcast(distinct_rows.withColumn("_k", F.lit(0))), "_k"))
+        F.count_if(F.col("n") > 1).alias("repeated_keys"),
+        F.lit(None).cast("bigint").alias("distinct_rows"))
+    distinct_rows = df.distinct().agg(
+        *[F.lit(None).cast("bigint").alias(c) for c in ("rows", "distinct_keys", "repeated_keys")],
+        F.count(F.lit(1)).alias("distinct_rows"))
+    # two one-row aggregates combined by a union and a max, not a join
+    both = key_stats.unionByName(distinct_rows).agg(
+        *[F.max(c).alias(c) for c in ("rows", "distinct_keys", "repeated_keys", "distinct_rows")])
     return both.select(F.lit(name).alias("table_name"),
                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                        "distinct_keys", "repeated_keys",

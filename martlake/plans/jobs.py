@@ -2,8 +2,8 @@
 
 Each stage takes the caller's session and a ``Lake``; stages share data only
 through stored tables, so any stage can be re-run on its own.  Row counts
-are gathered with ``DataFrame.observe`` while tables are written, so no
-table is scanned a second time just to be counted.
+are read back from the written Parquet files, whose footers hold them, so
+counting never re-reads column data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.quality import TableSpec, conform, quarantine
@@ -19,7 +19,7 @@ from martlake.operators.star import STAR_TABLES, build_star
 from martlake.plans.marketplace import TABLES, SourceTable, landing_name
 from martlake.sources.landing import (check_delivery, csv_scan, load_date_stamp,
                                       source_completeness, source_manifest)
-from martlake.sources.storage import Lake, external_table_sink
+from martlake.sources.storage import Lake, external_table_sink, stored_schema
 
 SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
 
@@ -48,10 +48,10 @@ class StageStopped(RuntimeError):
     """A refresh was asked to stop after a given stage."""
 
 
-def _write_counted(df: DataFrame, write) -> int:
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+def _write_counted(df: DataFrame, write, path: str, fmt: str = "parquet") -> int:
+    """Run ``write(df)`` and return the row count of what landed at ``path``."""
+    write(df)
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def required_landing_names(prefix: str) -> list[str]:
@@ -71,7 +71,8 @@ def ingest_job(spark: SparkSession, delivery_dir: str, lake: Lake, prefix: str,
     check_delivery(source_completeness(manifest, required_landing_names(prefix)))
     def land(f):
         landed = load_date_stamp(csv_scan(spark, f.path), loading_date)
-        return _write_counted(landed, lambda d: lake.replace(d, lake.landing_path(f.table_name)))
+        path = lake.landing_path(f.table_name)
+        return _write_counted(landed, lambda d: lake.replace(d, path), path, lake.fmt)
 
     ordered = sorted(files, key=lambda r: r.table_name)
     counts = run_concurrently([lambda f=f: land(f) for f in ordered])
@@ -90,10 +91,12 @@ def conform_table(spark: SparkSession, landed: DataFrame, spec: TableSpec,
     missing = missing_columns(landed, spec)
     if missing:
         raise MissingColumns(f"{spec.name}: missing columns {missing}")
-    rejected = _write_counted(quarantine(landed, spec),
-                              lambda d: lake.append(d, lake.qa_path(spec.name)))
-    kept = _write_counted(conform(landed, spec),
-                          lambda d: lake.replace(d, lake.conformed_path(spec.name)))
+    qa_path, kept_path = lake.qa_path(spec.name), lake.conformed_path(spec.name)
+    before = lake.read(spark, qa_path).count() if stored_schema(spark, qa_path) else 0
+    rejected = _write_counted(quarantine(landed, spec), lambda d: lake.append(d, qa_path),
+                              qa_path, lake.fmt) - before
+    kept = _write_counted(conform(landed, spec), lambda d: lake.replace(d, kept_path),
+                          kept_path, lake.fmt)
     return kept, rejected
 
 
@@ -132,7 +135,7 @@ def transform_job(spark: SparkSession, lake: Lake, prefix: str) -> DataFrame:
     star = build_star(conformed_tables(spark, lake))
     counts = run_concurrently([
         lambda n=name: _write_counted(star[n], lambda d: external_table_sink(
-            d, f"{prefix}_{n}", lake.star_path(n), lake.fmt))
+            d, f"{prefix}_{n}", lake.star_path(n), lake.fmt), lake.star_path(n), lake.fmt)
         for name in STAR_TABLES])
     return spark.createDataFrame(list(zip(STAR_TABLES, counts)), "table_name string, rows bigint")
 
