@@ -241,3 +241,46 @@ def value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
         ).select(F.lit(t.source).alias("table_name"), "column_name", "rows", "null_count",
                  "blank_count", "distinct_count", "cast_failures", "max_length"))
     return union_all(parts)
+
+
+def _quarantine_one(spark: SparkSession, raw_dir: str, table: SourceTable) -> DataFrame:
+    lake = new_lake(spark)
+    conform_table(spark, raw_table(spark, raw_dir, table.source), table.spec, lake)
+    return lake.read(spark, lake.qa_path(table.spec.name))
+
+
+def quarantine_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Conform customers into a new lake; returns its stored quarantine table."""
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["customers"])
+
+
+def quarantine_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["geolocation"])
+
+
+def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["order_items"])
+
+
+def quarantine_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["order_payments"])
+
+
+def quarantine_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["order_reviews"])
+
+
+def quarantine_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["shop_orders"])
+
+
+def quarantine_category_translation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["category_translation"])
+
+
+def quarantine_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["products"])
+
+
+def quarantine_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _quarantine_one(spark, raw_dir, BY_SOURCE["sellers"])

@@ -32,3 +32,13 @@ def test_no_python_and_no_cartesian(spark, sf0001, build):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
         assert banned not in text
+
+
+def test_spark_sql_path_equals_dataframe_path(spark, sf001):
+    from compare import same_rows
+
+    via_sql = star.sql_over_views_fact_orders(spark, sf001)
+    via_df = star.fact_orders(spark, sf001)
+    assert via_sql.columns == via_df.columns
+    ok, why = same_rows([tuple(r) for r in via_sql.collect()], [tuple(r) for r in via_df.collect()])
+    assert ok, why
