@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from martlake.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
@@ -51,6 +52,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 EXTRAPOLATE_EVERY = 6
+CHECK_EVERY = 3
 
 
 def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -82,10 +84,16 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return nodes.select("item", F.lit(0.0).alias("rank"))
     ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n_nodes))
                      .withColumn("_old", F.col("rank")), 0)
-    incidence = sized.select("basket", "item")
+    # basket-item rows stay hash-partitioned by basket for every round, so the
+    # per-basket sum and its join back need no shuffle; item shares are
+    # broadcast when the item count is within the broadcast bound
+    incidence = sized.select("basket", "item").repartition("basket").cache()
+    small = n_nodes <= DEFAULT_BROADCAST_ROWS
     d2 = damping * damping
+    pending = []
     for round_no in range(1, max_rounds + 1):
         share = ranks.select("item", (F.col("rank") / F.col("out_weight")).alias("share"))
+        share = F.broadcast(share) if small else share
         basket_share = (incidence.join(share, "item")
                         .groupBy("basket").agg(F.sum("share").alias("basket_share")))
         received = (incidence.join(basket_share, "basket")
@@ -99,9 +107,14 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
                .select("item", "out_weight", "degree", stepped.alias("rank"),
                        F.col("rank").alias("_old")))
         new = _persist(new, round_no)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks.unpersist()
+        pending.append(ranks)
         ranks = new
+        if round_no % CHECK_EVERY:
+            continue  # the next check materialises the cached rounds in one job
+        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        for old in pending:
+            old.unpersist()
+        pending = []
         if change is not None and change < tol and round_no % EXTRAPOLATE_EVERY != 0:
             break
     basket_pagerank.rounds = round_no

@@ -234,7 +234,7 @@ def value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("v").isNull()).alias("null_count"),
             F.count_if(F.col("v").isNotNull()
-                       & F.col("v").rlike(r"^[\s\p{Z}\x{200B}\x{FEFF}]*$")).alias("blank_count"),
+                       & F.col("v").rlike(r"(?U)^\s*$")).alias("blank_count"),
             F.count_distinct("v").alias("distinct_count"),
             F.count_if(fails).alias("cast_failures"),
             F.max(F.char_length("v")).alias("max_length"),
