@@ -24,6 +24,11 @@ def available() -> list[str]:
     return sorted(n for n in names if n != PRELUDE)
 
 
+def conformed_prelude() -> str:
+    """The conformed-table CTEs alone; append a SELECT (or more CTEs) to use them."""
+    return _read(PRELUDE).rstrip() + "\n"
+
+
 def reference_sql(name: str) -> str:
     """Complete statement for report ``name``: the conformed-table CTEs
     followed by the report's own SQL."""
