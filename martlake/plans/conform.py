@@ -36,7 +36,10 @@ def conformed_all(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def new_lake(spark: SparkSession) -> Lake:
-    return Lake(scratch_dir(spark, "lake"))
+    """A lake in a fresh folder whose order-keyed conformed tables are
+    bucketed on order_id, one bucket per shuffle partition."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Lake(scratch_dir(spark, "lake"), buckets=buckets, catalog_prefix=DEFAULT_PREFIX)
 
 
 def _conform_one(spark: SparkSession, raw_dir: str, table: SourceTable) -> DataFrame:

@@ -19,7 +19,8 @@ from martlake.operators.star import STAR_TABLES, build_star
 from martlake.plans.marketplace import TABLES, SourceTable, landing_name
 from martlake.sources.landing import (check_delivery, csv_scan, load_date_stamp,
                                       source_completeness, source_manifest)
-from martlake.sources.storage import Lake, external_table_sink, stored_schema
+from martlake.sources.storage import (Lake, bucketed_table_sink, external_table_sink,
+                                     stored_schema)
 
 SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
 
@@ -95,8 +96,14 @@ def conform_table(spark: SparkSession, landed: DataFrame, spec: TableSpec,
     before = lake.read(spark, qa_path).count() if stored_schema(spark, qa_path) else 0
     rejected = _write_counted(quarantine(landed, spec), lambda d: lake.append(d, qa_path),
                               qa_path, lake.fmt) - before
-    kept = _write_counted(conform(landed, spec), lambda d: lake.replace(d, kept_path),
-                          kept_path, lake.fmt)
+    def write(df: DataFrame) -> None:
+        if lake.buckets and BUCKET_KEY in spec.keys:
+            bucketed_table_sink(df, lake.catalog_name("conformed", spec.name), kept_path,
+                                BUCKET_KEY, lake.buckets, lake.fmt)
+        else:
+            lake.replace(df, kept_path)
+
+    kept = _write_counted(conform(landed, spec), write, kept_path, lake.fmt)
     return kept, rejected
 
 
@@ -124,8 +131,22 @@ def landed_tables(spark: SparkSession, lake: Lake, prefix: str) -> dict[str, Dat
             for t in TABLES}
 
 
+# Conformed tables whose required keys include this column are bucketed on it
+# when the lake asks for buckets: orders and their items, payments and reviews.
+BUCKET_KEY = "order_id"
+
+
 def conformed_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    return {t.spec.name: lake.read(spark, lake.conformed_path(t.spec.name)) for t in TABLES}
+    """Conformed tables of a lake keyed by conform name; bucketed ones are
+    read through the catalog so their layout is known to the planner."""
+    out = {}
+    for t in TABLES:
+        name = lake.catalog_name("conformed", t.spec.name)
+        if lake.buckets and BUCKET_KEY in t.spec.keys and spark.catalog.tableExists(name):
+            out[t.spec.name] = spark.table(name)
+        else:
+            out[t.spec.name] = lake.read(spark, lake.conformed_path(t.spec.name))
+    return out
 
 
 def transform_job(spark: SparkSession, lake: Lake, prefix: str) -> DataFrame:

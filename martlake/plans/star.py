@@ -19,14 +19,16 @@ from martlake.sources.storage import catalog_query as query_catalog
 
 
 def fact_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    c = lambda s: conformed(spark, raw_dir, s)
-    return star.fact_order_items(c("order_items"), c("shop_orders"), c("products"))
+    return star.fact_order_items(conformed(spark, raw_dir, "order_items"),
+                                 conformed(spark, raw_dir, "shop_orders"),
+                                 conformed(spark, raw_dir, "products"))
 
 
 def fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    c = lambda s: conformed(spark, raw_dir, s)
-    return star.fact_orders(c("shop_orders"), c("order_items"), c("order_reviews"),
-                            c("order_payments"))
+    return star.fact_orders(conformed(spark, raw_dir, "shop_orders"),
+                            conformed(spark, raw_dir, "order_items"),
+                            conformed(spark, raw_dir, "order_reviews"),
+                            conformed(spark, raw_dir, "order_payments"))
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -92,12 +92,38 @@ def catalog_query(spark: SparkSession, name_or_sql: str) -> DataFrame:
     return spark.table(text)
 
 
+def bucketed_table_sink(df: DataFrame, name: str, path: str, key: str, buckets: int,
+                        fmt: str = "parquet") -> None:
+    """Replace the data at ``path`` with ``df`` hash-bucketed and sorted on
+    ``key``, registered as external catalog table ``name``.
+
+    Readers that go through the catalog name join and group on ``key``
+    without shuffling the table again.  Rows are first repartitioned on the
+    key, so each task writes one file per bucket.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    (df.repartition(buckets, key).write.format(fmt).bucketBy(buckets, key).sortBy(key)
+     .option("path", path).mode("overwrite").saveAsTable(name))
+
+
 @dataclass(frozen=True)
 class Lake:
-    """Folders of the stored layers under one root."""
+    """Folders of the stored layers under one root.
+
+    With ``buckets`` set, conformed tables keyed by order are also stored
+    bucketed on ``order_id`` and registered as ``<catalog_prefix>_<name>``,
+    so that later joins and rollups on orders reuse that layout.
+    """
 
     root: str
     fmt: str = "parquet"
+    buckets: int = 0
+    catalog_prefix: str = "lake"
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        return f"{self.catalog_prefix}_{layer}_{name}"
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"

@@ -42,3 +42,24 @@ def test_spark_sql_path_equals_dataframe_path(spark, sf001):
     assert via_sql.columns == via_df.columns
     ok, why = same_rows([tuple(r) for r in via_sql.collect()], [tuple(r) for r in via_df.collect()])
     assert ok, why
+
+
+def test_bucketed_conformed_orders_skip_the_shuffle(spark, sf0001):
+    import tempfile
+
+    from martlake.operators.star import build_star
+    from martlake.plans import jobs
+    from martlake.plans.conform import raw_tables
+    from martlake.sources.storage import Lake
+
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), buckets=4, catalog_prefix="bucket_test")
+    jobs.conform_job(spark, raw_tables(spark, sf0001), lake)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(build_star(jobs.conformed_tables(spark, lake))["fact_orders"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in text
+    # only the item rollup's distinct counts still exchange rows
+    assert text.count("Exchange hashpartitioning") <= 2
