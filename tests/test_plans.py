@@ -52,7 +52,8 @@ def test_bucketed_conformed_orders_skip_the_shuffle(spark, sf0001):
     from martlake.plans.conform import raw_tables
     from martlake.sources.storage import Lake
 
-    lake = Lake(tempfile.mkdtemp(prefix="lake-"), buckets=4, catalog_prefix="bucket_test")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"), buckets=buckets, catalog_prefix="bucket_test")
     jobs.conform_job(spark, raw_tables(spark, sf0001), lake)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
