@@ -85,3 +85,32 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
     aggs = [F.min(F.when(reached >= F.ceil(F.lit(q) * F.col("n")), F.col(value))).alias(name)
             for name, q in quantiles.items()]
     return ranked.groupBy(*groups).agg(F.max("n").alias("n"), *aggs)
+
+
+def consecutive_gaps(df: DataFrame, groups: Sequence[str], value: str,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group: ``n`` values, their ``lo`` and ``hi``, and ``max_gap``, the
+    largest difference between consecutive values in sorted order (NULL
+    when n < 2).  The mean consecutive gap is (hi − lo) / (n − 1).
+
+    Each group's values are cut into buckets at approximate quantiles; gaps
+    inside a bucket come from a window over that bucket only, and gaps
+    across buckets from each bucket's smallest and largest value, so no task
+    sorts a whole group.  ``value`` must be numeric.
+    """
+    groups = list(groups)
+    vals = df.filter(F.col(value).isNotNull()).select(*groups, value)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = vals.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+    keyed = join_null_safe(vals, cuts, groups).withColumn(
+        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    within = Window.partitionBy(*groups, "_bucket").orderBy(value)
+    inner = (keyed.withColumn("_gap", F.col(value) - F.lag(value).over(within))
+             .groupBy(*groups, "_bucket").agg(
+                 F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"),
+                 F.max(value).alias("_hi"), F.max("_gap").alias("_inner_gap")))
+    across = Window.partitionBy(*groups).orderBy("_bucket")
+    joined = inner.withColumn("_cross_gap", F.col("_lo") - F.lag("_hi").over(across))
+    return joined.groupBy(*groups).agg(
+        F.sum("_n").cast("bigint").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"),
+        F.greatest(F.max("_inner_gap"), F.max("_cross_gap")).alias("max_gap"))

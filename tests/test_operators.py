@@ -67,3 +67,20 @@ def test_upsert_versions(spark):
     apply_delivery(spark, root, _orders(spark, [("o1", "shipped")]))  # a late, older state
     got = {r.order_id: r.order_status for r in current_orders(spark, root).collect()}
     assert got == {"o1": "delivered", "o2": "created", "o3": "created"}
+
+
+def test_consecutive_gaps_match_brute_force(spark):
+    from martlake.operators.ranking import consecutive_gaps
+
+    rnd = random.Random(12)
+    rows = [("hot", float(rnd.randint(0, 10_000))) for _ in range(2000)]
+    rows += [(g, float(rnd.randint(0, 100))) for g in ("a", "b") for _ in range(rnd.randint(1, 30))]
+    rows += [("one", 5.0), (None, 1.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in consecutive_gaps(df, ["g"], "v", buckets=8).collect()}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for gg, v in rows if gg == g)
+        gaps = [b - a for a, b in zip(vals, vals[1:])]
+        assert got[g].n == len(vals)
+        assert (got[g].lo, got[g].hi) == (vals[0], vals[-1])
+        assert got[g].max_gap == (max(gaps) if gaps else None)
