@@ -17,7 +17,6 @@ from martlake.functions.text import normalize_payment_type, normalize_status
 from martlake.operators.entities import (category_lookup, customer_profiles, days_between,
                                          hours_between, month_start, seller_profiles,
                                          utc_date)
-from martlake.operators.joins import bounded_broadcast
 from martlake.plans.context import Marketplace
 
 
