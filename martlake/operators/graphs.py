@@ -17,9 +17,9 @@ from martlake.session import checkpoint_root
 CHECKPOINT_EVERY = 5
 
 
-def _persist(df: DataFrame, round_no: int) -> DataFrame:
-    """Materialise one round; cut lineage every few rounds."""
-    if round_no % CHECKPOINT_EVERY == 0:
+def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Materialise one round; cut lineage every ``every`` rounds."""
+    if round_no % every == 0:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
     return df.cache()
@@ -103,10 +103,16 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
         if round_no % EXTRAPOLATE_EVERY == 0:
             # ranks.rank is x_{k-1} and ranks._old is x_{k-2}; stepped is x_k
             stepped = (stepped - F.lit(d2) * F.col("_old")) / F.lit(1 - d2)
-        new = (ranks.join(received, "item", "left")
+        # every node lies in a basket of two or more items, so it always
+        # receives mass and the join with the previous ranks can be inner;
+        # small rank tables are broadcast into the already-grouped side
+        previous = F.broadcast(ranks) if small else ranks
+        new = (received.join(previous, "item", "inner")
                .select("item", "out_weight", "degree", stepped.alias("rank"),
                        F.col("rank").alias("_old")))
-        new = _persist(new, round_no)
+        # a checkpoint per round keeps each round's plan small; the rank table
+        # is one row per item, little next to the basket rows it summarises
+        new = _persist(new, round_no, every=1)
         pending.append(ranks)
         ranks = new
         if round_no % CHECK_EVERY:

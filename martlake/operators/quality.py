@@ -1,4 +1,4 @@
-"""Declared table contracts and the conform split.
+"""Declared table rules and the conform split.
 
 A ``TableSpec`` names a table's required keys, the types of its cast
 columns and the reason written beside its quarantined rows.  Conforming a
