@@ -118,3 +118,15 @@ def test_dropping_published_table_keeps_files(spark, sf0001):
     assert spark.read.parquet(lake.star_path("fact_orders")).count() == counts["fact_orders"]
     assert spark.read.parquet(lake.star_path("dim_product")).select(F.count("*")).first()[0] == \
         counts["dim_product"]
+
+
+def test_schema_check_statuses(spark):
+    from martlake.plans.conform import schema_check
+
+    # a made-up landed table: one expected column missing, one extra column
+    landed = spark.createDataFrame([("1", "x", "2024-07-01")],
+                                   "seller_id string, seller_city string, loading_date string")
+    rows = {r.column_name: r.status for r in schema_check(
+        landed, "sellers", ("seller_id", "seller_zip_code_prefix", "seller_city")).collect()}
+    assert rows == {"seller_id": "ok", "seller_zip_code_prefix": "missing", "seller_city": "ok",
+                    "loading_date": "extra"}
