@@ -79,9 +79,13 @@ def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = Marketplace(spark, raw_dir)
     cent = centroids(m.geolocation).select("zip_code_prefix", "lat", "lng")
     cent = bounded_broadcast(cent)
-    sellers = (seller_profiles(m.sellers)
-               .join(cent, F.col("zip_prefix") == cent["zip_code_prefix"], "left")
-               .select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")))
+    # one row per seller: broadcast when proven small, so the busy seller's
+    # many items never land in one join partition; beyond the bound the
+    # adaptive skew-join split takes over
+    sellers = bounded_broadcast(
+        seller_profiles(m.sellers)
+        .join(cent, F.col("zip_prefix") == cent["zip_code_prefix"], "left")
+        .select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")))
     customers = (customer_profiles(m.customers)
                  .join(cent, F.col("zip_prefix") == cent["zip_code_prefix"], "left")
                  .select("customer_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")))

@@ -17,6 +17,7 @@ from martlake.functions.text import normalize_payment_type, normalize_status
 from martlake.operators.entities import (category_lookup, customer_profiles, days_between,
                                          hours_between, month_start, seller_profiles,
                                          utc_date)
+from martlake.operators.joins import bounded_broadcast
 from martlake.plans.context import Marketplace
 
 
@@ -301,7 +302,7 @@ def freight_ratio_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
                     F.sum("price").alias("price"),
                     F.sum("freight_value").alias("freight")))
     cust = customer_profiles(m.customers).select("customer_id", "customer_state")
-    sell = seller_profiles(m.sellers).select("seller_id", "seller_state")
+    sell = bounded_broadcast(seller_profiles(m.sellers).select("seller_id", "seller_state"))
     routed = (per_pair.join(cust, "customer_id", "inner").join(sell, "seller_id", "inner")
               .filter(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull()))
     return routed.groupBy("seller_state", "customer_state").agg(
