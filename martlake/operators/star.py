@@ -73,17 +73,17 @@ def join_orders_payment_rollup(orders: DataFrame, payment_rollup: DataFrame) ->
 
 
 def fact_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame,
-                payments: DataFrame) -> DataFrame:
+                payments: DataFrame, clustered: bool = False) -> DataFrame:
     """Order-grain fact: each order row with its rolled-up children.
 
     Orders without children of a kind get NULL measures for that kind, counts
-    included.
+    included.  ``clustered`` says the inputs are bucketed on order_id.
     """
     base = orders.select("order_id", "customer_id", "order_status",
                          *ORDER_TIMES, *DELIVERY_TIMES)
-    out = join_orders_item_rollup(base, order_item_rollup(items))
+    out = join_orders_item_rollup(base, order_item_rollup(items, clustered))
     out = join_orders_review_rollup(out, order_review_rollup(reviews))
-    out = join_orders_payment_rollup(out, order_payment_rollup(payments))
+    out = join_orders_payment_rollup(out, order_payment_rollup(payments, clustered))
     return out.select(*FACT_ORDERS_COLUMNS)
 
 
@@ -135,13 +135,14 @@ STAR_TABLES = ("fact_order_items", "fact_orders", "dim_customer", "dim_seller",
                "dim_product")
 
 
-def build_star(conformed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five star tables from conformed tables keyed by conform name."""
+def build_star(conformed: dict[str, DataFrame], clustered: bool = False) -> dict[str, DataFrame]:
+    """The five star tables from conformed tables keyed by conform name;
+    ``clustered`` says the order-keyed tables are bucketed on order_id."""
     c = conformed
     return {
         "fact_order_items": fact_order_items(c["order_items"], c["orders"], c["products"]),
         "fact_orders": fact_orders(c["orders"], c["order_items"], c["order_reviews"],
-                                   c["order_payments"]),
+                                   c["order_payments"], clustered),
         "dim_customer": dim_customer(c["customers"], c["geolocation"]),
         "dim_seller": dim_seller(c["sellers"], c["geolocation"]),
         "dim_product": dim_product(c["products"], c["category_translation"]),

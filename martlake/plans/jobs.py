@@ -153,7 +153,7 @@ def transform_job(spark: SparkSession, lake: Lake, prefix: str) -> DataFrame:
     """Build the star tables from the conformed layer, replace each folder
     and register it as external catalog table ``<prefix>_<name>``.
     Returns table_name, rows."""
-    star = build_star(conformed_tables(spark, lake))
+    star = build_star(conformed_tables(spark, lake), clustered=lake.buckets > 0)
     counts = run_concurrently([
         lambda n=name: _write_counted(star[n], lambda d: external_table_sink(
             d, f"{prefix}_{n}", lake.star_path(n), lake.fmt), lake.star_path(n), lake.fmt)

@@ -58,9 +58,9 @@ def test_bucketed_conformed_orders_skip_the_shuffle(spark, sf0001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(build_star(jobs.conformed_tables(spark, lake))["fact_orders"])
+        text = plan_text(build_star(jobs.conformed_tables(spark, lake),
+                                    clustered=True)["fact_orders"])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Bucketed: true" in text
-    # only the item rollup's distinct counts still exchange rows
-    assert text.count("Exchange hashpartitioning") <= 2
+    assert "Exchange hashpartitioning" not in text
