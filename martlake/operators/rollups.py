@@ -16,17 +16,23 @@ def order_item_rollup(items: DataFrame, clustered: bool = False) -> DataFrame:
     """Per order: item rows with a product, distinct products and sellers,
     sums of price and freight, latest shipping limit.
 
-    The distinct counts come from nested aggregations on (order, product)
-    and (order, seller), all keyed by order first.  Items are hash
-    partitioned on ``order_id`` once, after which every aggregation and the
-    final join run within partitions; pass ``clustered=True`` when the input
-    is already bucketed on ``order_id`` and that shuffle is skipped too.
+    Unclustered input uses Spark's distinct aggregation: rows are combined
+    map-side per (order, product, seller) and hashed on all three before a
+    final exchange of per-order partial counts, so even an order holding a
+    large share of all items is spread over many tasks.  Input already
+    bucketed on ``order_id`` (``clustered=True``) takes nested aggregations
+    on (order, product) and (order, seller) that need no shuffle at all.
     """
-    rows = items.select("order_id", "product_id", "seller_id", "price", "freight_value",
-                        "shipping_limit_date")
     if not clustered:
-        rows = rows.repartition("order_id")
-    per_product = rows.groupBy("order_id", "product_id").agg(
+        return items.groupBy("order_id").agg(
+            F.count("product_id").alias("qty_products"),
+            F.count_distinct("product_id").alias("qty_distinct_products"),
+            F.count_distinct("seller_id").alias("qty_distinct_sellers"),
+            F.sum("price").alias("order_total"),
+            F.sum("freight_value").alias("order_freight_total"),
+            F.max("shipping_limit_date").alias("shipping_limit_date"),
+        )
+    per_product = items.groupBy("order_id", "product_id").agg(
         F.count("product_id").alias("n"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"),
@@ -37,7 +43,7 @@ def order_item_rollup(items: DataFrame, clustered: bool = False) -> DataFrame:
         F.sum("price").alias("order_total"),
         F.sum("freight").alias("order_freight_total"),
         F.max("limit").alias("shipping_limit_date"))
-    sellers = rows.groupBy("order_id", "seller_id").agg(F.lit(1).alias("_one")).groupBy(
+    sellers = items.groupBy("order_id", "seller_id").agg(F.lit(1).alias("_one")).groupBy(
         "order_id").agg(F.count("seller_id").alias("qty_distinct_sellers"))
     return products.join(sellers, "order_id", "inner").select(
         "order_id", "qty_products", "qty_distinct_products", "qty_distinct_sellers",
@@ -52,19 +58,16 @@ def order_review_rollup(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_payment_rollup(payments: DataFrame, clustered: bool = False) -> DataFrame:
+def order_payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: distinct payment types, the sorted bag of types, instalment
     and value sums.
 
     Payments are first combined per (order, type), so no group ever holds
     more entries than the order has distinct types; the bag is rebuilt from
-    the per-type counts.  Rows are hash partitioned on ``order_id`` once
-    (skipped when ``clustered``), so both aggregations run within partitions.
+    the per-type counts.  Both steps combine rows map-side before they
+    shuffle; on input bucketed on ``order_id`` neither step shuffles.
     """
-    rows = payments.select("order_id", "payment_type", "payment_installments", "payment_value")
-    if not clustered:
-        rows = rows.repartition("order_id")
-    per_type = rows.groupBy("order_id", "payment_type").agg(
+    per_type = payments.groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("payment_installments").alias("installments"),
         F.sum("payment_value").alias("value"),
