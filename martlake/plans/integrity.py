@@ -34,23 +34,51 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str, name: st
               .groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n")))
     keys = parent.select(F.col(key).alias("v")).filter(F.col("v").isNotNull()).distinct() \
         .withColumn("matched", F.lit(True))
-    joined = values.join(keys, "v", "left")
+    return _summarise(values.withColumn("relationship", F.lit(name)),
+                      keys.withColumn("relationship", F.lit(name)))
+
+
+def _summarise(values: DataFrame, keys: DataFrame) -> DataFrame:
+    joined = values.join(keys, ["relationship", "v"], "left")
     unmatched = F.col("matched").isNull()
-    return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
+    return joined.groupBy("relationship").agg(
+        F.sum("n").cast("bigint").alias("child_rows"),
         F.coalesce(F.sum(F.when(unmatched, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count_if(unmatched).alias("orphan_keys"),
-    ).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows", "orphan_keys")
+    )
+
+
+def _tagged(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(relationship, value) rows from one scan of ``df``, one per listed
+    (relationship, column) pair with a non-NULL value."""
+    tags = F.explode(F.array(*[F.struct(F.lit(rel).alias("relationship"), F.col(col).alias("v"))
+                               for rel, col in pairs]))
+    return df.select(tags.alias("t")).select("t.relationship", "t.v").filter(F.col("v").isNotNull())
 
 
 def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per relationship of the star schema: child rows with a value, those
+    matching no parent row and their distinct values.
+
+    Each conformed table is scanned once as a child and once as a parent,
+    whatever the number of relationships it takes part in; child values are
+    counted per (relationship, value) before the single join with the
+    parents' distinct keys.
+    """
     m = Marketplace(spark, raw_dir)
-    parts = []
+    as_child, as_parent = {}, {}
     for child, col, parent, key in RELATIONSHIPS:
-        c = m.table(SOURCE_OF.get(child, child))
-        p = m.table(SOURCE_OF.get(parent, parent))
-        parts.append(orphans(c, col, p, key, f"{child}.{col}>{parent}"))
-    return union_all(parts)
+        name = f"{child}.{col}>{parent}"
+        as_child.setdefault(child, []).append((name, col))
+        as_parent.setdefault(parent, []).append((name, key))
+    values = union_all([_tagged(m.table(SOURCE_OF.get(t, t)), pairs)
+                        for t, pairs in as_child.items()]) \
+        .groupBy("relationship", "v").agg(F.count(F.lit(1)).alias("n"))
+    keys = union_all([_tagged(m.table(SOURCE_OF.get(t, t)), pairs)
+                      for t, pairs in as_parent.items()]).distinct() \
+        .withColumn("matched", F.lit(True))
+    return _summarise(values, keys).select("relationship", "child_rows", "orphan_rows",
+                                           "orphan_keys")
 
 
 NATURAL_KEYS = {
