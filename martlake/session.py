@@ -37,13 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must point at storage every executor can
     reach; jobs keep intermediate tables and checkpoints under it.  Only a
     local-mode session without the setting gets a fresh folder of its own.
+    Sessions without a SparkContext (Spark Connect) must have the setting.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name shared storage")
+        return configured
     current = sc.getCheckpointDir()
     if current:
-        # the context stores a unique sub-folder; its parent is the configured root
+        # the context keeps a unique sub-folder; its parent is the configured root
         return current.rsplit("/", 1)[0] if "/" in current else current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(
