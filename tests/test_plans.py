@@ -64,3 +64,20 @@ def test_bucketed_conformed_orders_skip_the_shuffle(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Bucketed: true" in text
     assert "Exchange hashpartitioning" not in text
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from martlake.operators.joins import bounded_broadcast, has_at_most
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert has_at_most(small, 10) and not has_at_most(big, 999)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_text(big.join(bounded_broadcast(small, max_rows=100), "k"))
+        refused = plan_text(small.join(bounded_broadcast(big, max_rows=100), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in refused
