@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 
@@ -21,11 +22,16 @@ def _norm(v):
     return v
 
 
+def _rounded(row: tuple) -> tuple:
+    return tuple(round(v, 9) if isinstance(v, float) else _rounded(v) if isinstance(v, tuple)
+                 else v for v in row)
+
+
 def _key(row: Sequence) -> tuple:
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, "", round(v, 3)))
+            out.append((1, "", round(v, 6)))
         elif v is None:
             out.append((0, "", 0))
         else:
@@ -48,6 +54,8 @@ def same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence],
     """True when both hold the same rows in any order (floats within tolerance)."""
     a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    if Counter(map(_rounded, a)) == Counter(map(_rounded, e)):
+        return True, ""
     if len(a) != len(e):
         return False, f"row count {len(a)} != {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
