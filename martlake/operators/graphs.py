@@ -25,29 +25,58 @@ def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> Dat
     return df.cache()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _saved(df: DataFrame) -> DataFrame:
+    """Write one small step into the shared checkpoint folder and read it back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _follow_to_roots(parents: DataFrame) -> DataFrame:
+    """Replace every parent by the last one on its chain (columns node, parent).
+
+    Parents are always smaller than their nodes, so chains end; each pass
+    doubles the distance covered.
+    """
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        jumped = _saved(parents.select("node", "parent").join(above, "parent", "left")
+                        .select("node", F.coalesce("above", "parent").alias("parent"),
+                                F.col("above").isNotNull().alias("moved")))
+        parents = jumped
+        if jumped.filter("moved").isEmpty():
+            return parents.select("node", "parent")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node name in its component.
 
-    ``edges`` has columns src, dst (undirected; each pair once is enough).
-    Returns node, component.  Minimum labels spread one hop per round until
-    no label changes.
+    ``edges`` has columns src, dst (undirected; each pair once is enough;
+    self-loops keep a lonely node).  Returns node, component.
+
+    Each round hooks every node onto its smallest neighbour if that is
+    smaller than itself, follows the chains of hooks to their ends and merges
+    the nodes that met, so long chains need a number of rounds that grows
+    with the logarithm of their length.  The loop ends when no edge is left.
+    Every step is read back from the checkpoint folder before it is joined,
+    which lets adaptive execution split joins on very busy nodes.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _persist(both, 0)
-    labels = _persist(both.groupBy(F.col("src").alias("node"))
-                      .agg(F.least(F.col("src"), F.min("dst")).alias("label")), 0)
-    for round_no in range(1, max_rounds + 1):
-        heard = (both.join(labels, both["src"] == labels["node"], "inner")
-                 .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("heard")))
-        new = (labels.join(heard, "node", "left")
-               .select("node", F.least("label", F.coalesce("heard", "label")).alias("label"),
-                       (F.col("heard") < F.col("label")).alias("_moved")))
-        new = _persist(new, round_no)
-        moved = new.filter(F.col("_moved")).limit(1).count()
-        labels = new.select("node", "label")
-        if moved == 0:
-            break
+    known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    left = _saved(known.select("src", "dst").unionByName(
+        known.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = _saved(left.select(F.col("src").alias("node")).distinct()
+                    .withColumn("label", F.col("node")))
+    left = left.filter("src <> dst")
+    while not left.isEmpty():
+        hooks = (left.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
+                 .filter("parent < node"))
+        roots = _follow_to_roots(_saved(hooks))
+        labels = _saved(labels.join(roots.select(F.col("node").alias("label"), "parent"),
+                                    "label", "left")
+                        .select("node", F.coalesce("parent", "label").alias("label")))
+        for end in ("src", "dst"):
+            left = (left.join(roots.select(F.col("node").alias(end), "parent"), end, "left")
+                    .withColumn(end, F.coalesce("parent", end)).drop("parent"))
+        left = _saved(left.filter("src <> dst").select("src", "dst").distinct())
     return labels.select("node", F.col("label").alias("component"))
 
 

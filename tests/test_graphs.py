@@ -77,3 +77,17 @@ def test_connected_components_smallest_name(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "d", "x": "d", "f": "f"}
+
+
+def test_long_chain_is_one_component(spark):
+    n = 3000
+    df = spark.range(n).selectExpr("id * 7919 % 3000 AS src", "(id + 1) % 3000 * 7919 % 3000 AS dst")
+    got = connected_components(df.filter("src <> 0 OR dst <> 0")).select("component").distinct().collect()
+    assert [r.component for r in got] == [0]
+
+
+def test_star_and_null_edges(spark):
+    rows = [(5, i) for i in range(6, 500)] + [(None, 3), (600, 600), (601, 600)]
+    df = spark.createDataFrame(rows, "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {**{i: 5 for i in range(5, 500)}, 600: 600, 601: 600}
