@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import simhash, substrings
+from martlake.llm import packing, quality_model, simhash, substrings
+from martlake.llm import personal_data as pii
 
 # words as the reports count them: runs of anything but space and tab to carriage return
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -26,3 +29,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = substrings.cut_repeats(documents(spark, folder), window=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in each document, by kind, and a digest of
+    the spans that have a fixed form."""
+    found = pii.personal_spans(documents(spark, folder))
+
+    def count(kind: str) -> F.Column:
+        number = pii.KINDS.index(kind)
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS),
+                        F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"),
+                        pii.span_text(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed token sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return (packing.pack(documents(spark, folder), tokenizer, window=1024)
+            .withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+QUALITY_BAR = 0.3
+
+
+def held_out(doc_id: F.Column) -> F.Column:
+    """Every fifth document by checksum; the quality model never learns from these."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def fitted_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality_model.QualityModel:
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out(F.col("doc_id")))
+    return quality_model.trained(docs, labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out part."""
+    docs = documents(spark, folder)
+    scores = quality_model.scored(docs, fitted_quality_model(spark, docs, folder))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
