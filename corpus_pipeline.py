@@ -31,8 +31,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Cut passages of 50 words or more that an earlier document has.  A
     document of which nothing is left goes."""
     cut = substrings.cut_repeats(docs, window=50).filter("n_removed < n_words OR n_removed = 0")
-    rest = docs.drop("text", "n_chars")
-    return rest.join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

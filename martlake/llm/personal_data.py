@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.storage import written
+from martlake.operators.joins import bounded_broadcast
 
 # Possessive quantifiers and look-behinds change no match; they keep the time
 # in proportion to the text, whatever it holds.
@@ -29,6 +30,7 @@ KINDS = [*PATTERNS, "context"]
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 # a word with a digit, whole
 NUMBERED = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+MOST_SENT = 100_000  # documents with spans that are sent to every executor; beyond that, documents are shuffled
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -207,5 +209,5 @@ def masked(docs: DataFrame) -> DataFrame:
 
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_bind(merged, pieces))
     rest = [c for c in docs.columns if c != "spans"]
-    return docs.select(rest).join(spans, "doc_id", "left").select(
+    return docs.select(rest).join(bounded_broadcast(spans, MOST_SENT), "doc_id", "left").select(
         *(text.alias(c) if c == "text" else F.col(c) for c in rest))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.words import mix
+from martlake.llm.words import mix, slices
 
 # letters, digits and runs of other signs, in UTF-8
 UNITS = re.compile(rb"[A-Za-z\x80-\xff]+|[0-9]+|[^\sA-Za-z0-9\x80-\xff]+").findall
@@ -170,7 +170,7 @@ def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             scores = shared.value.scores(batch.column(1).to_pylist())
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
@@ -182,7 +182,7 @@ def accepted(docs: DataFrame, model: QualityModel, bar: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             yield batch.filter(pa.array(shared.value.scores(batch.column("text").to_pylist()) >= bar))
 
     return docs.mapInArrow(batches, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import packing, quality_model, simhash, substrings
+from martlake.llm import digests, packing, quality_model, rules, simhash, substrings
 from martlake.llm import personal_data as pii
 
 # words as the reports count them: runs of anything but space and tab to carriage return
@@ -71,3 +71,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality_model.scored(docs, fitted_quality_model(spark, docs, folder))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and verdict of every document."""
+    entries = rules.ledger(documents(spark, folder))
+    return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          (~rules.passes(F.col("failures"), "base")).alias("base_failed"),
+                          rules.passes(F.col("failures"), "v1").alias("kept"), "failures")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text and of an edited copy, with their likeness."""
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (digests.compared_with_edit(documents(spark, folder), parts)
+            .withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited"))

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from martlake.llm.storage import written
 from martlake.operators.graphs import connected_components
+from martlake.operators.joins import bounded_broadcast
 
 HASH_SEED = 42
 CODE_BITS = 6  # parity checks of the 63-bit Hamming code
@@ -152,6 +153,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` with the smallest doc_id of each near-duplicate group."""
-    kept = (near_duplicate_groups(docs, shingle_words, max_bits)
-            .filter(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    return docs.join(written(kept, "simhash-kept"), "doc_id", "left_semi").select(docs.columns)
+    more = (near_duplicate_groups(docs, shingle_words, max_bits)
+            .filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return docs.join(bounded_broadcast(written(more, "simhash-copies")), "doc_id", "left_anti").select(docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.storage import written
-from martlake.llm.words import window_hashes, word_bounds, word_hashes
+from martlake.llm.words import slices, window_hashes, word_bounds, word_hashes
 
 PERIOD = 31
 # every difference modulo PERIOD occurs between two of these positions
@@ -46,7 +46,7 @@ def anchor_hashes(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """Hashes of the runs that two documents or more have at covered positions."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             runs = [anchor_hashes(word_hashes(t.as_py()), window)[1] for t in batch.column(1)]
             owner = np.repeat(ids, [len(r) for r in runs])
@@ -65,7 +65,7 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 def _anchor_places(texts: DataFrame, window: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             found = [anchor_hashes(word_hashes(t.as_py()), window) for t in batch.column(1)]
             yield pa.record_batch(
@@ -90,7 +90,7 @@ def _windows_around(places: DataFrame, window: int) -> DataFrame:
     reach = PERIOD - 1
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             found = []
             for doc_id, text, at in zip(*batch.columns, strict=True):
                 words = word_hashes(text.as_py())
@@ -126,29 +126,31 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Every document with what is left of it.
+    """Every document with what is left of its text.
 
-    Returns doc_id, text, n_words (before) and n_removed.  A text that loses
-    words keeps the others, joined by one space; a text that loses none stays
-    as it is.  NULL and empty texts have no words and stay as they are.
+    Returns the columns of ``docs`` with n_words (before the cut) and
+    n_removed.  A text that loses words keeps the others, joined by one space;
+    a text that loses none stays as it is.  NULL and empty texts have no words
+    and stay as they are.
     """
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "starts")]
+    schema = docs.select(columns).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+
+    def cut(data: bytes | None, starts: np.ndarray | None) -> tuple[bytes | None, int, int]:
+        if starts is None:
+            return data, len(word_bounds(data or b"")[0]), 0
+        words = data.split()
+        gone = _covered(starts, window, len(words))
+        return b" ".join([words[i] for i in np.flatnonzero(~gone)]), len(words), int(gone.sum())
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            out = []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
-                data = text.as_py()
-                if not starts.is_valid:
-                    out.append((data, len(word_bounds(data or b"")[0]), 0))
-                    continue
-                words = data.split()
-                gone = _covered(starts.values.to_numpy(), window, len(words))
-                out.append((b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g),
-                            len(words), int(gone.sum())))
-            text, before, removed = zip(*out, strict=True) if out else ((), (), ())
-            yield pa.record_batch([batch.column(0), pa.array(text, pa.binary()).cast(pa.string()),
-                                   pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
-                                  names=["doc_id", "text", "n_words", "n_removed"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return (texts.join(repeated_windows(docs, window), "doc_id", "left")
-            .mapInArrow(batches, "doc_id long, text string, n_words long, n_removed long"))
+        for batch in slices(rows):
+            out = [cut(text.as_py(), starts.values.to_numpy() if starts.is_valid else None) for text, starts in zip(
+                batch.column("text").cast(pa.binary()), batch.column("starts"), strict=True)]
+            text, before, removed = zip(*out, strict=True)
+            new = {"text": pa.array(text, pa.binary()).cast(pa.string()),
+                   "n_words": pa.array(before, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+            yield pa.record_batch([new[c] if c in new else batch.column(c) for c in schema.names],
+                                  names=schema.names)
+
+    return docs.select(columns).join(repeated_windows(docs, window), "doc_id", "left").mapInArrow(batches, schema)

@@ -6,12 +6,22 @@ carriage return, which is what ``bytes.split()`` gives on UTF-8 text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _U = np.uint64
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
+def slices(rows: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task works on at once."""
+    for batch in rows:
+        for at in range(0, batch.num_rows, size):
+            yield batch.slice(at, size)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits (SplitMix64's finaliser)."""
     x = (values ^ (values >> _U(30))) * _U(0xBF58476D1CE4E5B9)
