@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import digests, packing, quality_model, rules, simhash, substrings
+from martlake.llm import digests, packing, quality_model, rules, segmentation, simhash, substrings, toxicity
 from martlake.llm import personal_data as pii
 
 # words as the reports count them: runs of anything but space and tab to carriage return
@@ -86,3 +86,18 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (digests.compared_with_edit(documents(spark, folder), parts)
             .withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited"))
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out(F.col("doc_id")))
+    return toxicity.severity(docs, toxicity.trained(docs, labels))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of the pieces drawn for every document, and whether
+    they spell the text again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentation.sampled_pieces(documents(spark, folder), model).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
