@@ -168,11 +168,11 @@ def personal_spans(docs: DataFrame, min_length: int = 6) -> DataFrame:
     """doc_id, base and spans (arrays of start, kind, end) of every document.
 
     ``spans`` holds the base spans and those found by context: words of at
-    least ``min_length`` characters with a digit.  Hexadecimal keys of 32
-    digits or more are seeds and count as found by context themselves.
+    least ``min_length`` characters with a digit.  Hexadecimal keys of 32 to
+    128 digits are seeds and count as found by context themselves.
     """
     found = docs.select(F.col("doc_id").cast("long"), "text", base_spans(F.col("text")).alias("spans"))
-    key = F.col("value").rlike("^[0-9A-Fa-f]{32,}$")
+    key = F.col("value").rlike("^[0-9A-Fa-f]{32,128}$")
     words = written(_numbered_words(found).withColumn("key", key)
                     .withColumn("seed", F.col("known") | F.col("key")), "numbered-words")
     fresh = words.filter(~F.col("known") & (F.length("value") >= min_length))

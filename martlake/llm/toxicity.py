@@ -1,6 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
-A document's features are the telling words it has.  One weight per word
+A document's features are the telling words and beginnings of words it has,
+which also catch the endings that a language adds.  One weight per feature
 gives a position on a scale, and ordered thresholds cut the scale into
 grades, so all grades share the weights.  The result is the expected grade.
 """
@@ -11,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +29,44 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def parts(word: str) -> list[str]:
+    """A word and its beginnings of 4 to 7 letters."""
+    return [word, *(word[:n] + "*" for n in range(4, 8) if len(word) > n)]
+
+
+class Known(dict):
+    """The model's features in every word seen, for a bounded number of words."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> list[str]:
+        if len(self) >= 300_000:
+            self.clear()
+        self[word] = found = [part for part in parts(word) if part in self.weights]
+        return found
+
+    def __reduce__(self):
+        return Known, (self.weights,)
+
+
 @dataclass
 class SeverityModel:
-    weights: dict[str, float]
+    known: Known
     thresholds: np.ndarray
 
     def position(self, text: str | None) -> float:
-        counts = Counter(map(self.weights.get, WORDS((text or "").lower())))
-        counts.pop(None, None)
-        return sum(weight * np.log1p(n) for weight, n in counts.items())
+        counts = Counter(chain.from_iterable(map(self.known.__getitem__, WORDS((text or "").lower()))))
+        return sum(self.known.weights[part] * np.log1p(n) for part, n in counts.items())
 
     def above(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text's grade is at least 1, 2 and so on."""
         return _sigmoid(np.array([self.position(t) for t in texts]).reshape(-1, 1) - self.thresholds)
 
 
-def telling_words(words: list[Counter], toxic: np.ndarray, least: int = 3, ratio: float = 4.0) -> list[str]:
-    """Words in at least ``least`` toxic texts whose share of toxic texts is
+def telling_words(words: list[Counter], toxic: np.ndarray, least: int = 4, ratio: float = 6.0) -> list[str]:
+    """Words and beginnings in at least ``least`` toxic texts whose share of toxic texts is
     ``ratio`` times their share of the others."""
     bad = Counter(w for found, t in zip(words, toxic, strict=True) if t for w in found)
     good = Counter(w for found, t in zip(words, toxic, strict=True) if not t for w in found)
@@ -51,14 +74,14 @@ def telling_words(words: list[Counter], toxic: np.ndarray, least: int = 3, ratio
     return sorted(w for w, n in bad.items() if n >= least and n / n_bad > ratio * (good[w] + 1) / n_good)
 
 
-def fit(texts: list[str | None], toxic: list[int], steps: int = 400, penalty: float = 2e-3) -> SeverityModel:
+def fit(texts: list[str | None], toxic: list[int], steps: int = 600, penalty: float = 2e-4) -> SeverityModel:
     """Train from texts marked toxic or not.
 
     The marks have no severity, so toxic texts are graded by how often they
     use telling words: the lowest third is mild, the highest severe.
     """
     marks = np.array(toxic, bool)
-    words = [Counter(WORDS((t or "").lower())) for t in texts]
+    words = [Counter(part for w in WORDS((t or "").lower()) for part in parts(w)) for t in texts]
     column = {w: i for i, w in enumerate(telling_words(words, marks))}
     rows = [[(column[w], n) for w, n in found.items() if w in column] for found in words]
     used = np.array([sum(n for _, n in row) for row in rows])
@@ -91,7 +114,7 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 400, penalty: fl
         weights = weights - 0.3 * slopes[0] / (np.sqrt(memory[0]) + 1e-9)
         start -= 0.3 * slopes[1] / (np.sqrt(memory[1]) + 1e-9)
         gaps = gaps - 0.3 * slopes[2] / (np.sqrt(memory[2]) + 1e-9)
-    return SeverityModel({w: float(weights[i]) for w, i in column.items()},
+    return SeverityModel(Known({w: float(weights[i]) for w, i in column.items()}),
                          start + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]))
 
 
