@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Text accepted as an integer: optional sign, digits, optional fraction.
 INT_TEXT = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
+# Text accepted as a float: decimal or exponent notation, NaN or infinity.
+FLOAT_TEXT = (r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$")
 # A clock time followed by a zone designator (Z, an offset or a region name).
 ZONED_TIME = r"\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*[A-Za-z+-]"
 
@@ -30,7 +32,7 @@ def cast_int(col: Column | str) -> Column:
     separators and values outside the int range give NULL.
     """
     s = _text(col)
-    has_digits = s.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d*)\s*$")
+    has_digits = s.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$")
     whole = F.concat(F.regexp_extract(s, INT_TEXT, 1), F.lit("0"),
                      F.regexp_extract(s, INT_TEXT, 2))
     return F.when(has_digits, whole.try_cast("int"))
@@ -38,18 +40,25 @@ def cast_int(col: Column | str) -> Column:
 
 def cast_float(col: Column | str) -> Column:
     """Parse text as a 32-bit float; decimal or exponent notation, NaN and
-    Infinity allowed, surrounding blanks ignored, anything else NULL."""
-    return _text(col).try_cast("float")
+    Infinity allowed, surrounding blanks ignored, anything else NULL (also the
+    type suffixes and hexadecimal digits that programming languages allow)."""
+    return F.when(_text(col).rlike(FLOAT_TEXT), _text(col).try_cast("float"))
 
 
 def cast_double(col: Column | str) -> Column:
     """Parse text as a 64-bit float, as ``cast_float`` does."""
-    return _text(col).try_cast("double")
+    return F.when(_text(col).rlike(FLOAT_TEXT), _text(col).try_cast("double"))
 
 
-def _session_zone() -> str:
+def _session_zone() -> str | None:
+    """The active session's time zone; None in threads without an active
+    session, where the plan has to ask the session that runs it."""
     spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+    return spark.conf.get("spark.sql.session.timeZone") if spark else None
+
+
+def _zone_column(zone: str | None) -> Column:
+    return F.lit(zone) if zone else F.current_timezone()
 
 
 def cast_timestamp(col: Column | str) -> Column:
@@ -65,7 +74,7 @@ def cast_timestamp(col: Column | str) -> Column:
     if zone in ("UTC", "Etc/UTC", "Z", "GMT", "+00:00"):
         return s.try_cast("timestamp")
     wall = s.try_cast("timestamp_ntz")
-    as_utc = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall).cast("timestamp")
+    as_utc = F.convert_timezone(F.lit("UTC"), _zone_column(zone), wall).cast("timestamp")
     return F.when(s.rlike(ZONED_TIME), s.try_cast("timestamp")).otherwise(as_utc)
 
 
@@ -77,7 +86,7 @@ def utc_wall_clock(ts: Column | str) -> Column:
     wall = ts.cast("timestamp_ntz")
     if zone in ("UTC", "Etc/UTC", "Z", "GMT", "+00:00"):
         return wall
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
+    return F.convert_timezone(_zone_column(zone), F.lit("UTC"), wall)
 
 
 CASTS = {

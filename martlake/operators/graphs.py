@@ -152,5 +152,6 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
         pending = []
         if change is not None and change < tol and round_no % EXTRAPOLATE_EVERY != 0:
             break
-    basket_pagerank.rounds = round_no
+    else:
+        raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
     return ranks.select("item", "rank")

@@ -31,8 +31,12 @@ def status_rank(status: Column) -> Column:
     return rank
 
 
-def progress_key(df: DataFrame) -> Column:
-    """Sort key of how far a row has progressed; larger is more current."""
+def progress_key(df: DataFrame, *before_row: Column) -> Column:
+    """Sort key of how far a row has progressed; larger is more current.
+
+    Equally progressed rows are told apart by ``before_row``, then by their
+    values.
+    """
     return F.struct(
         status_rank(F.col("order_status")).alias("rank"),
         F.col("order_delivered_customer_date").isNotNull().alias("has_delivered"),
@@ -40,6 +44,7 @@ def progress_key(df: DataFrame) -> Column:
         F.col("order_delivered_carrier_date").alias("carrier"),
         F.col("order_approved_at").alias("approved"),
         F.col("order_purchase_timestamp").alias("purchase"),
+        *before_row,
         F.struct(*[F.col(c) for c in df.columns if c != "order_id"]).alias("row"),
     )
 

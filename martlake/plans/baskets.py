@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from martlake.operators.graphs import basket_pagerank, connected_components
 from martlake.plans.context import Marketplace
 
-# Baskets above this many distinct products take the heavy-basket path.
-LIGHT_BASKET_MAX = 64
+# Products of a basket are compared in blocks of about this size, so that a
+# very large basket is spread over many tasks.
+BLOCK_PRODUCTS = 64
 
 
 def basket_items(items: DataFrame) -> DataFrame:
@@ -19,60 +20,26 @@ def basket_items(items: DataFrame) -> DataFrame:
 
 
 def pair_counts(baskets: DataFrame, min_baskets: int = 2,
-                light_max: int = LIGHT_BASKET_MAX) -> DataFrame:
+                block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Unordered product pairs (product_a < product_b) held together by at
     least ``min_baskets`` baskets, with that number of baskets.
 
-    Baskets of at most ``light_max`` products list their pairs directly, a
-    bounded amount per basket.  Larger baskets never list all their pairs:
-    a pair counts toward the result only if it also occurs in a small basket
-    (found above and looked up in the large baskets) or in at least two
-    large baskets (found by intersecting pairs of large baskets, where every
-    pair listed belongs to the result).  The counts are exact.
+    A product in fewer baskets than that can't be in such a pair and is
+    dropped first.  The rest is one self-join.  A basket of more than
+    ``block`` products is cut into blocks by a hash of the product, and every
+    two blocks meet under a key of their own.
     """
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    inc = baskets.join(sizes, "order_id")
-    light = inc.filter(F.col("size") <= light_max).select("order_id", "product_id")
-    heavy = inc.filter(F.col("size") > light_max).select(
-        F.col("order_id").alias("h"), "product_id")
-
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
-                          & (F.col("a.product_id") < F.col("b.product_id")))
-                   .groupBy(F.col("a.product_id").alias("product_a"),
-                            F.col("b.product_id").alias("product_b"))
-                   .agg(F.count(F.lit(1)).alias("light")))
-
-    # large baskets holding both products of a pair already seen in small baskets
-    ha = heavy.select("h", F.col("product_id").alias("product_a"))
-    hb = heavy.select("h", F.col("product_id").alias("product_b"))
-    heavy_of_light = (light_pairs.select("product_a", "product_b").join(ha, "product_a")
-                      .join(hb, ["h", "product_b"])
-                      .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("heavy")))
-
-    # pairs in two or more large baskets: list pairs inside each intersection
-    x, y = heavy.alias("x"), heavy.alias("y")
-    shared = (x.join(y, (F.col("x.product_id") == F.col("y.product_id"))
-                     & (F.col("x.h") < F.col("y.h")))
-              .select(F.col("x.h").alias("h1"), F.col("y.h").alias("h2"),
-                      F.col("x.product_id").alias("p")))
-    s1, s2 = shared.alias("s1"), shared.alias("s2")
-    listed = (s1.join(s2, (F.col("s1.h1") == F.col("s2.h1")) & (F.col("s1.h2") == F.col("s2.h2"))
-                      & (F.col("s1.p") < F.col("s2.p")))
-              .groupBy(F.col("s1.p").alias("product_a"), F.col("s2.p").alias("product_b"))
-              .agg(F.count(F.lit(1)).alias("m")))
-    # a pair inside k large baskets is listed once per pair of them: m = k(k-1)/2
-    heavy_only = listed.select(
-        "product_a", "product_b",
-        F.round((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("m"))) / 2)
-        .cast("bigint").alias("heavy_k"))
-
-    total = (light_pairs.join(heavy_of_light, ["product_a", "product_b"], "left")
-             .join(heavy_only, ["product_a", "product_b"], "full")
-             .select("product_a", "product_b",
-                     (F.coalesce("light", F.lit(0))
-                      + F.coalesce("heavy_k", "heavy", F.lit(0))).cast("bigint").alias("orders")))
-    return total.filter(F.col("orders") >= min_baskets)
+    common = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") >= min_baskets).select("product_id")
+    kept = baskets.join(common, "product_id")
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    cut = kept.join(sizes, "order_id").withColumn("own", F.pmod(F.hash("product_id"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = cut.select("order_id", F.col("own").alias("i"), every.alias("j"), F.col("product_id").alias("product_a"))
+    b = cut.select("order_id", F.col("own").alias("j"), every.alias("i"), F.col("product_id").alias("product_b"))
+    return (a.join(b, ["order_id", "i", "j"]).filter("product_a < product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+            .filter(F.col("orders") >= min_baskets))
 
 
 def basket_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def _conform_one(spark: SparkSession, raw_dir: str, table: SourceTable) -> DataFrame:
-    lake = new_lake(spark)
+    lake = Lake(scratch_dir(spark, "lake"), catalog_prefix=DEFAULT_PREFIX)
     conform_table(spark, raw_table(spark, raw_dir, table.source), table.spec, lake)
     return lake.read(spark, lake.conformed_path(table.spec.name))
 
@@ -108,8 +108,12 @@ def count_rows(frames: dict[tuple[str, str], DataFrame]) -> DataFrame:
     parts = [df.select(F.lit(table).alias("table_name"), F.lit(measure).alias("measure"))
              for (table, measure), df in frames.items()]
     measures = list(dict.fromkeys(m for _, m in frames))
-    return (union_all(parts).groupBy("table_name")
-            .agg(*[F.count_if(F.col("measure") == m).alias(m) for m in measures]))
+    counted = (union_all(parts).groupBy("table_name")
+               .agg(*[F.count_if(F.col("measure") == m).alias(m) for m in measures]))
+    # tables without rows are reported too
+    spark = counted.sparkSession
+    names = spark.createDataFrame([(t,) for t in dict.fromkeys(t for t, _ in frames)], "table_name string")
+    return names.join(counted, "table_name", "left").fillna(0, measures)
 
 
 def _stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -243,11 +247,15 @@ def value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.max(F.char_length("v")).alias("max_length"),
         ).select(F.lit(t.source).alias("table_name"), "column_name", "rows", "null_count",
                  "blank_count", "distinct_count", "cast_failures", "max_length"))
-    return union_all(parts)
+    # columns of tables without rows are reported too
+    names = spark.createDataFrame([(t.source, c) for t in TABLES for c in raw_table(spark, raw_dir, t.source).columns],
+                                  "table_name string, column_name string")
+    return names.join(union_all(parts), ["table_name", "column_name"], "left").fillna(
+        0, ["rows", "null_count", "blank_count", "distinct_count", "cast_failures"])
 
 
 def _quarantine_one(spark: SparkSession, raw_dir: str, table: SourceTable) -> DataFrame:
-    lake = new_lake(spark)
+    lake = Lake(scratch_dir(spark, "lake"), catalog_prefix=DEFAULT_PREFIX)
     conform_table(spark, raw_table(spark, raw_dir, table.source), table.spec, lake)
     return lake.read(spark, lake.qa_path(table.spec.name))
 

@@ -77,8 +77,10 @@ def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     keys = union_all([_tagged(m.table(SOURCE_OF.get(t, t)), pairs)
                       for t, pairs in as_parent.items()]).distinct() \
         .withColumn("matched", F.lit(True))
-    return _summarise(values, keys).select("relationship", "child_rows", "orphan_rows",
-                                           "orphan_keys")
+    # relationships without a single child value are reported too
+    names = spark.createDataFrame([(name,) for pairs in as_child.values() for name, _ in pairs], "relationship string")
+    return names.join(_summarise(values, keys), "relationship", "left").fillna(0).select(
+        "relationship", "child_rows", "orphan_rows", "orphan_keys")
 
 
 NATURAL_KEYS = {

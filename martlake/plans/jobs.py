@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from martlake.operators.star import STAR_TABLES, build_star
 from martlake.plans.marketplace import TABLES, SourceTable, landing_name
 from martlake.sources.landing import (check_delivery, csv_scan, load_date_stamp,
                                       source_completeness, source_manifest)
-from martlake.sources.storage import (Lake, bucketed_table_sink, external_table_sink,
+from martlake.sources.storage import (Lake, bucketed_table_sink, external_table_sink, quote_name,
                                      stored_schema)
 
 SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
@@ -64,20 +65,25 @@ def ingest_job(spark: SparkSession, delivery_dir: str, lake: Lake, prefix: str,
     """Check the delivery, then land every CSV file as an all-string table.
 
     Fails before writing anything when a required file is missing or
-    duplicated.  Returns one row per landed table: table_name, rows,
+    duplicated.  Extra files whose names give one table are landed together.  Returns one row per landed table: table_name, rows,
     loading_date.
     """
     manifest = source_manifest(spark, delivery_dir, prefix)
     files = manifest.select("table_name", "path").collect()
     check_delivery(source_completeness(manifest, required_landing_names(prefix)))
-    def land(f):
-        landed = load_date_stamp(csv_scan(spark, f.path), loading_date)
-        path = lake.landing_path(f.table_name)
+    paths: dict[str, list[str]] = {}
+    for f in sorted(files, key=lambda r: (r.table_name, r.path)):
+        paths.setdefault(f.table_name, []).append(f.path)
+
+    def land(name: str) -> int:
+        scans = [csv_scan(spark, path) for path in paths[name]]
+        landed = load_date_stamp(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans),
+                                 loading_date)
+        path = lake.landing_path(name)
         return _write_counted(landed, lambda d: lake.replace(d, path), path, lake.fmt)
 
-    ordered = sorted(files, key=lambda r: r.table_name)
-    counts = run_concurrently([lambda f=f: land(f) for f in ordered])
-    out = [(f.table_name, rows, loading_date) for f, rows in zip(ordered, counts)]
+    counts = run_concurrently([lambda n=name: land(n) for name in paths])
+    out = [(name, rows, loading_date) for name, rows in zip(paths, counts)]
     return spark.createDataFrame(out, "table_name string, rows bigint, loading_date string")
 
 
@@ -93,7 +99,7 @@ def conform_table(spark: SparkSession, landed: DataFrame, spec: TableSpec,
     if missing:
         raise MissingColumns(f"{spec.name}: missing columns {missing}")
     qa_path, kept_path = lake.qa_path(spec.name), lake.conformed_path(spec.name)
-    before = lake.read(spark, qa_path).count() if stored_schema(spark, qa_path) else 0
+    before = lake.read(spark, qa_path).count() if stored_schema(spark, qa_path, lake.fmt) else 0
     rejected = _write_counted(quarantine(landed, spec), lambda d: lake.append(d, qa_path),
                               qa_path, lake.fmt) - before
     def write(df: DataFrame) -> None:
@@ -136,13 +142,24 @@ def landed_tables(spark: SparkSession, lake: Lake, prefix: str) -> dict[str, Dat
 BUCKET_KEY = "order_id"
 
 
+def _stored_at(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog table ``name`` exists and keeps its data at ``path``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").filter("col_name = 'Location'").first()
+    def plain(location: str) -> str:
+        return location.removeprefix("file:").replace("//", "/").rstrip("/")
+    return place is not None and plain(place.data_type) == plain(path)
+
+
 def conformed_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Conformed tables of a lake keyed by conform name; bucketed ones are
-    read through the catalog so their layout is known to the planner."""
+    read through the catalog so their layout is known to the planner, if the
+    catalog's table is this lake's own."""
     out = {}
     for t in TABLES:
         name = lake.catalog_name("conformed", t.spec.name)
-        if lake.buckets and BUCKET_KEY in t.spec.keys and spark.catalog.tableExists(name):
+        if lake.buckets and BUCKET_KEY in t.spec.keys and _stored_at(spark, name, lake.conformed_path(t.spec.name)):
             out[t.spec.name] = spark.table(name)
         else:
             out[t.spec.name] = lake.read(spark, lake.conformed_path(t.spec.name))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.order_state import progress_key
-from martlake.sources.storage import stored_schema
 
 VERSION = "v"
 
@@ -24,19 +23,19 @@ def merge_orders(current: DataFrame | None, delivery: DataFrame, delivery_no: in
     """The current-state table after applying one delivery of conformed order rows."""
     incoming = delivery.withColumn("_delivery", F.lit(delivery_no))
     both = incoming if current is None else current.unionByName(incoming)
-    cols = [c for c in both.columns if c not in ("order_id",)]
-    key = F.struct(progress_key(both.drop("_delivery")).alias("p"), F.col("_delivery").alias("d"),
-                   F.struct(*[F.col(c) for c in cols]).alias("row"))
+    cols = [c for c in both.columns if c != "order_id"]
+    key = progress_key(both, F.col("_delivery").alias("delivery"))
     best = both.groupBy("order_id").agg(F.max(key).alias("_best"))
     return best.select("order_id", *[F.col(f"_best.row.{c}").alias(c) for c in cols])
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    if stored_schema(spark, root) is None:
-        return 0, None
-    versions = spark.read.parquet(root)
-    last = versions.agg(F.max(VERSION)).first()[0]
-    return last, versions.filter(F.col(VERSION) == last).drop(VERSION)
+    """Number and rows of the newest version whose write was completed, which
+    Spark marks by a ``_SUCCESS`` file; 0 and None if there is none."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{VERSION}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    last = max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=0)
+    return last, spark.read.parquet(f"{root}/{VERSION}={last}") if last else None
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame) -> int:

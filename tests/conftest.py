@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
+from paths import data_root
 
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return Path(os.environ["TEST_DATA_DIR"])
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")

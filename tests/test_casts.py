@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martlake.functions.casts import cast_double, cast_float, cast_int, cast_timestamp
 
 INT_CASES = [
-    ("7", 7), ("+7", 7), ("  7 ", 7), ("3.7", 3), ("-3.7", -3), ("3.", 3), (".5", 0), (".", 0),
+    ("7", 7), ("+7", 7), ("  7 ", 7), ("3.7", 3), ("-3.7", -3), ("3.", 3), (".5", 0), (".", None), ("+.", None),
     ("2.0", 2), ("-0.9", 0), ("007", 7), ("1e2", None), ("0x10", None), ("abc", None),
     ("", None), ("1,000", None), ("1.2.3", None), ("2147483648", None), ("-2147483648", -2147483648),
     ("five", None), (None, None),
@@ -21,6 +21,7 @@ FLOAT_CASES = [
     ("1e2", 100.0), ("12.5", 12.5), (" 12.5 ", 12.5), ("0.00", 0.0), ("1,5", None),
     ("12,50", None), ("1.299,90", None), ("n/a", None), ("-", None), ("abc", None),
     ("Infinity", math.inf), ("-Infinity", -math.inf), (None, None),
+    ("12d", None), ("1.5f", None), ("0x1p3", None), ("1.5e-1", 0.15), (".5", 0.5), (".", None),
 ]
 
 TS_CASES = [

@@ -38,10 +38,12 @@ def _brute_pairs(rows, min_baskets=2):
 def test_pair_counts_exact_with_heavy_baskets(spark):
     rows = _baskets()
     df = spark.createDataFrame(rows, "order_id string, product_id string")
-    got = {(r.product_a, r.product_b): r.orders for r in pair_counts(df, light_max=5).collect()}
+    got = {(r.product_a, r.product_b): r.orders for r in pair_counts(df, block=5).collect()}
     assert got == _brute_pairs(rows)
-    got_all_light = {(r.product_a, r.product_b): r.orders for r in pair_counts(df).collect()}
-    assert got_all_light == _brute_pairs(rows)
+    got_whole = {(r.product_a, r.product_b): r.orders for r in pair_counts(df).collect()}
+    assert got_whole == _brute_pairs(rows)
+    once = {(r.product_a, r.product_b): r.orders for r in pair_counts(df, 1, block=5).collect()}
+    assert once == _brute_pairs(rows, 1)
 
 
 def _brute_pagerank(rows, d=0.85):
