@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import cache
 
 import tiktoken
@@ -12,9 +13,9 @@ from tokenizers import Tokenizer
 # how byte-level BPE splits a text before merging
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # chunks whose characters every regular-expression engine classes alike
-PLAIN = re.compile(r"[\n!-~À-ɏ]*").fullmatch
+PLAIN = re.compile(r" ?[\n!-~À-ɏ]*").fullmatch
 BEFORE_WORD = re.compile(r" (?=\S)")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
 
 
 def _byte_ranks(vocabulary: dict[str, int], special: set[str]) -> dict[bytes, int]:
@@ -41,16 +42,17 @@ class Encoder(dict):
         self.exact = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        self.special = {t["content"] for t in model["added_tokens"]}
+        special = {t["content"] for t in model["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self.merges = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
-                                        mergeable_ranks=_byte_ranks(model["model"]["vocab"], self.special))
+                                        mergeable_ranks=_byte_ranks(model["model"]["vocab"], special))
 
     def _ids(self, chunk: str) -> bytes:
-        if PLAIN(chunk.removeprefix(" ")) and not any(t in chunk for t in self.special):
+        if PLAIN(chunk) and not self.special(chunk):
             ids = self.merges.encode_ordinary(chunk)
         else:
             ids = self.exact.encode(chunk, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes | None:
         if len(self) >= CACHED_CHUNKS:
