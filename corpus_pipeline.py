@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm import packing, personal_data, quality_model, reports, simhash, substrings
-from martlake.llm.storage import written
+from martlake.llm.storage import unused_name, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has.  A
     document of which nothing is left goes."""
-    cut = substrings.cut_repeats(docs, window=50).filter("n_removed < n_words OR n_removed = 0")
+    before, removed = counts = unused_name(docs, "words_before"), unused_name(docs, "words_removed")
+    cut = substrings.cut_repeats(docs, 50, counts).filter((F.col(removed) < F.col(before)) | (F.col(removed) == 0))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.storage import written
+from martlake.llm.storage import unused_name, written
 from martlake.operators.joins import bounded_broadcast
 
 # Possessive quantifiers and look-behinds change no match; they keep the time
@@ -130,7 +130,7 @@ def _numbered_words(found: DataFrame) -> DataFrame:
     """Words with a digit outside the base spans, and base spans themselves,
     each with the two words before it (column pattern)."""
     words = F.when(F.col("text").rlike("[0-9]"), _places(F.col("text"), NUMBERED))
-    rows = found.select("doc_id", "spans", F.posexplode(words).alias("place", "word"))
+    rows = found.select("row", "spans", F.posexplode(words).alias("place", "word"))
     # quotes and punctuation around a word aren't part of the identifier
     core = F.regexp_extract("word.found", r"^[^A-Za-z0-9]*+(.*[A-Za-z0-9])", 1)
     lead = F.length(F.regexp_extract("word.found", "^[^A-Za-z0-9]*+", 0))
@@ -138,10 +138,10 @@ def _numbered_words(found: DataFrame) -> DataFrame:
                                             r"[^\p{L}=:]+", " ")), " ")
     start = F.col("word.start") + lead
     rows = rows.select(
-        "doc_id", core.alias("value"), start.alias("start"), (start + F.length(core)).alias("end"), "spans",
+        "row", core.alias("value"), start.alias("start"), (start + F.length(core)).alias("end"), "spans",
         F.array_join(F.slice(before, F.greatest(F.size(before) - 1, F.lit(1)), F.lit(2)), " ").alias("pattern"))
     known = F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    return rows.select("doc_id", "value", "start", "end", "pattern", known.alias("known"))
+    return rows.select("row", "value", "start", "end", "pattern", known.alias("known"))
 
 
 def induced_patterns(words: DataFrame, rounds: int = 3, trust: float = 0.8, support: int = 3) -> DataFrame:
@@ -164,24 +164,31 @@ def induced_patterns(words: DataFrame, rounds: int = 3, trust: float = 0.8, supp
     return good.filter((F.col("trust") >= trust) & (F.col("support") >= support)).select("pattern")
 
 
+def _row() -> Column:
+    """What tells documents apart, also those without an id or with the same."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
+
+
 def personal_spans(docs: DataFrame, min_length: int = 6) -> DataFrame:
-    """doc_id, base and spans (arrays of start, kind, end) of every document.
+    """doc_id, text_hash, base and spans (arrays of start, kind, end) of every
+    document.
 
     ``spans`` holds the base spans and those found by context: words of at
     least ``min_length`` characters with a digit.  Hexadecimal keys of 32 to
     128 digits are seeds and count as found by context themselves.
+    ``text_hash`` tells texts with one doc_id apart.
     """
-    found = docs.select(F.col("doc_id").cast("long"), "text", base_spans(F.col("text")).alias("spans"))
+    found = docs.select(_row().alias("row"), "text", base_spans(F.col("text")).alias("spans"))
     key = F.col("value").rlike("^[0-9A-Fa-f]{32,128}$")
     words = written(_numbered_words(found).withColumn("key", key)
                     .withColumn("seed", F.col("known") | F.col("key")), "numbered-words")
     fresh = words.filter(~F.col("known") & (F.length("value") >= min_length))
     trusted = fresh.join(induced_patterns(words).withColumn("trusted", F.lit(True)), "pattern", "left")
-    more = written(trusted.filter("key OR trusted").groupBy("doc_id").agg(F.collect_list(F.struct(
+    more = written(trusted.filter("key OR trusted").groupBy("row").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("context")).alias("kind"), "end")).cast(SPAN).alias("more")), "context-spans")
-    base = docs.select(F.col("doc_id").cast("long"), base_spans(F.col("text")).alias("base"))
-    return base.join(more, "doc_id", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
+    base = docs.select(_row().alias("row"), base_spans(F.col("text")).alias("base"))
+    return base.join(more, "row", "left").select(
+        "row.*", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
 
 
 def masked(docs: DataFrame) -> DataFrame:
@@ -190,8 +197,10 @@ def masked(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, under the name of the first.
     NULL and empty texts stay as they are.
     """
-    spans = written(personal_spans(docs).filter(F.size("spans") > 0).select("doc_id", "spans"), "spans")
-    merged = F.aggregate("spans", F.array().cast(SPAN), lambda done, s: F.when(
+    row, found = unused_name(docs, "row"), unused_name(docs, "spans")
+    spans = written(personal_spans(docs).filter(F.size("spans") > 0).select(
+        F.struct("doc_id", "text_hash").alias(row), F.col("spans").alias(found)).dropDuplicates([row]), "spans")
+    merged = F.aggregate(found, F.array().cast(SPAN), lambda done, s: F.when(
         (F.size(done) > 0) & (F.element_at(done, -1)["end"] > s["start"]),
         F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
             F.element_at(done, -1)["start"].alias("start"), F.element_at(done, -1)["kind"].alias("kind"),
@@ -207,7 +216,6 @@ def masked(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(F.transform(spans, piece), ""),
                         F.substring(F.col("text"), end + 1, F.length("text")))
 
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_bind(merged, pieces))
-    rest = [c for c in docs.columns if c != "spans"]
-    return docs.select(rest).join(bounded_broadcast(spans, MOST_SENT), "doc_id", "left").select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in rest))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(_bind(merged, pieces))
+    return docs.withColumn(row, _row()).join(bounded_broadcast(spans, MOST_SENT), row, "left").select(
+        *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))

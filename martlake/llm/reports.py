@@ -20,7 +20,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicate_groups(documents(spark, folder), shingle_words=3, max_bits=2)
+    return (simhash.near_duplicate_groups(documents(spark, folder), shingle_words=3, max_bits=2)
+            .select("doc_id", "fingerprint", "component_id"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

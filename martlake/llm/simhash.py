@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from martlake.llm.storage import written
+from martlake.llm.storage import unused_name, written
 from martlake.operators.graphs import connected_components
 from martlake.operators.joins import bounded_broadcast
 
@@ -51,16 +51,17 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and the 64-bit fingerprint (as a signed long) of every text."""
+    """doc_id, text_hash and the 64-bit fingerprint (as a signed long) of every
+    text.  text_hash tells texts with one doc_id apart."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
+            found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(2)),
                                 np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))],
-                                  names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                                  names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text").mapInArrow(
+        batches, "doc_id long, text_hash int, fingerprint long")
 
 
 def _bit(position: F.Column) -> F.Column:
@@ -131,28 +132,36 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every document.
+    """doc_id, fingerprint (16 hex digits), component_id and text_hash of every
+    document.
 
     Documents belong together if a chain of fingerprints, each within
     ``max_bits`` of the next, connects them; component_id is the smallest
     doc_id of the group.  NULL and empty texts have fingerprint zero and are
-    linked like any other.  Equal fingerprints are compared once.
+    linked like any other.  Equal fingerprints are compared once.  Documents
+    without a doc_id link others; a group of such documents alone has no
+    component_id.
     """
     prints = written(fingerprints(docs, shingle_words), "simhash")
     first = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-first")
     links = fingerprint_links(first.select("fingerprint"), max_bits)
-    for end in ("a", "b"):
-        links = links.join(first.select(F.col("fingerprint").alias(end), F.col("first").alias(f"first_{end}")), end)
-    groups = connected_components(links.select(F.col("first_a").alias("src"), F.col("first_b").alias("dst")))
-    named = written(first.join(groups.withColumnRenamed("node", "first"), "first", "left")
-                    .select("fingerprint", F.coalesce("component", "first").alias("component_id")),
-                    "simhash-groups")
+    groups = written(connected_components(links.withColumnsRenamed({"a": "src", "b": "dst"}))
+                     .withColumnRenamed("node", "fingerprint").join(first, "fingerprint"), "simhash-groups")
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = written(first.join(groups.join(names, "component").select("fingerprint", "component_id"), "fingerprint", "left")
+                    .select("fingerprint", F.coalesce("component_id", "first").alias("component_id")),
+                    "simhash-names")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of each near-duplicate group."""
-    more = (near_duplicate_groups(docs, shingle_words, max_bits)
-            .filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(bounded_broadcast(written(more, "simhash-copies")), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` with the smallest doc_id of each near-duplicate group.
+
+    Rows without a doc_id stay, and so do repeated rows of a document that stays.
+    """
+    mark = unused_name(docs, "text_hash")
+    more = written(near_duplicate_groups(docs, shingle_words, max_bits).filter("doc_id <> component_id")
+                   .select("doc_id", F.col("text_hash").alias(mark)), "simhash-copies")
+    return (docs.withColumn(mark, F.hash("text")).join(bounded_broadcast(more), ["doc_id", mark], "left_anti")
+            .select(docs.columns))

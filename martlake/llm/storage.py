@@ -1,4 +1,4 @@
-"""Intermediate tables that every executor can read."""
+"""Intermediate tables that every executor can read, and names for columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ from martlake.session import scratch_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, longer where ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back, so that later steps neither repeat its work nor depend on the

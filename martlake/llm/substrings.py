@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.storage import written
+from martlake.llm.storage import unused_name, written
 from martlake.llm.words import slices, window_hashes, word_bounds, word_hashes
 
 PERIOD = 31
@@ -86,55 +86,65 @@ def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
 
 
 def _windows_around(places: DataFrame, window: int) -> DataFrame:
-    """Hashes of all windows that hold a shared run (128 bits, as two longs)."""
+    """Hashes of all windows that hold a shared run (128 bits, as two longs).
+
+    ``place`` has the text's hash in its upper half, which tells texts with one
+    doc_id apart, and the window's first word in the lower half.
+    """
     reach = PERIOD - 1
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             found = []
-            for doc_id, text, at in zip(*batch.columns, strict=True):
+            for doc_id, mark, text, at in zip(*batch.columns, strict=True):
                 words = word_hashes(text.as_py())
                 near = np.flatnonzero(_covered(at.values.to_numpy() - reach, reach + 1,
                                                len(words) - window + 1))
                 found.append((window_hashes(words, window)[near].view(np.int64),
                               window_hashes(words, window, salt=1)[near].view(np.int64),
-                              np.full(len(near), doc_id.as_py()), near.astype(np.int32)))
+                              np.full(len(near), doc_id.as_py()), near | mark.as_py() << 32))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
-                                      names=["h1", "h2", "doc_id", "start"])
+                                      names=["h1", "h2", "doc_id", "place"])
 
-    return places.select("doc_id", "text", "places").mapInArrow(
-        batches, "h1 long, h2 long, doc_id long, start int")
+    return places.select("doc_id", "text_hash", "text", "places").mapInArrow(
+        batches, "h1 long, h2 long, doc_id long, place long")
 
 
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """doc_id and the sorted word positions at which a window starts that a
-    document with a smaller doc_id has too (column starts).  Documents without
-    such a window have no row."""
+    """doc_id, text_hash and the sorted word positions at which a window starts
+    that a document with a smaller doc_id has too (column starts).  Documents
+    without such a window or without a doc_id have no row."""
     if window < PERIOD:
         raise ValueError(f"a window needs {PERIOD} words at least")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).filter("text IS NOT NULL")
-    shared = written(_shared_anchors(texts, window), "shared-runs")
-    places = (_anchor_places(texts, window).join(shared, "anchor")
+    texts = (docs.filter("text IS NOT NULL AND doc_id IS NOT NULL")
+             .select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("binary")))
+    rows = texts.select("doc_id", "text")
+    shared = written(_shared_anchors(rows, window), "shared-runs")
+    places = (_anchor_places(rows, window).join(shared, "anchor")
               .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     windows = written(_windows_around(texts.join(places, "doc_id"), window), "windows")
     owners = written(windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                      .filter("owner < last").drop("last"), "window-owners")
     return written(windows.join(owners, ["h1", "h2"]).filter("owner < doc_id")
-                   .groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")),
+                   .groupBy("doc_id", F.expr("int(place >> 32)").alias("text_hash"))
+                   .agg(F.sort_array(F.collect_set(F.expr("int(place & 4294967295)"))).alias("starts")),
                    "repeated-windows")
 
 
-def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
     """Every document with what is left of its text.
 
-    Returns the columns of ``docs`` with n_words (before the cut) and
-    n_removed.  A text that loses words keeps the others, joined by one space;
-    a text that loses none stays as it is.  NULL and empty texts have no words
-    and stay as they are.
+    Returns the columns of ``docs`` and two ``counts``: words before the cut
+    and words removed, in place of any columns with those names.  A text that
+    loses words keeps the others, joined by one space; a text that loses none
+    stays as it is.  NULL and empty texts have no words and stay as they are,
+    and so do texts without a doc_id.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "starts")]
-    schema = docs.select(columns).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    kept = docs.select([c for c in docs.columns if c.lower() not in counts])
+    mark, places = unused_name(kept, "text_hash"), unused_name(kept, "starts")
+    schema = kept.withColumns({count: F.lit(0).cast("long") for count in counts}).schema
+    repeats = repeated_windows(docs, window).withColumnsRenamed({"text_hash": mark, "starts": places})
 
     def cut(data: bytes | None, starts: np.ndarray | None) -> tuple[bytes | None, int, int]:
         if starts is None:
@@ -146,11 +156,11 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             out = [cut(text.as_py(), starts.values.to_numpy() if starts.is_valid else None) for text, starts in zip(
-                batch.column("text").cast(pa.binary()), batch.column("starts"), strict=True)]
+                batch.column("text").cast(pa.binary()), batch.column(places), strict=True)]
             text, before, removed = zip(*out, strict=True)
             new = {"text": pa.array(text, pa.binary()).cast(pa.string()),
-                   "n_words": pa.array(before, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+                   counts[0]: pa.array(before, pa.int64()), counts[1]: pa.array(removed, pa.int64())}
             yield pa.record_batch([new[c] if c in new else batch.column(c) for c in schema.names],
                                   names=schema.names)
 
-    return docs.select(columns).join(repeated_windows(docs, window), "doc_id", "left").mapInArrow(batches, schema)
+    return kept.withColumn(mark, F.hash("text")).join(repeats, ["doc_id", mark], "left").mapInArrow(batches, schema)
