@@ -14,7 +14,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
@@ -59,27 +59,40 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fingerprint string")
 
 
+def _number_below(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` are less than ``value``: first counted in
+    steps of a block, then within the block.  None are less than NULL."""
+    block = max(1, round(len(cuts) ** 0.5))
+
+    def below(part: Column) -> Column:
+        return F.size(F.filter(part, lambda cut: cut < value))
+
+    every = F.lit(cuts).cast("array<long>")
+    blocks = below(F.lit(cuts[block - 1::block]).cast("array<long>"))
+    return blocks * block + below(F.slice(every, blocks * block + 1, F.lit(block)))
+
+
 def beside_next(docs: DataFrame, parts: int) -> DataFrame:
     """doc_id, text and last of every document, in runs: rows of one partition
     sorted by run and place, each followed by the document with the next
     doc_id.  A run ends with a copy of the document that opens the next run
-    (the last run: the first), marked by ``last``.
+    (the last run: the first), marked by ``last``.  Documents without a doc_id
+    come first, and those with the same are in the order of their texts.
 
     Runs are ranges of doc_id of about equal size, ``parts`` of them at most.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = texts.select(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [1.0], 10_000)).first()[0]
-    run = F.lit(0)
-    for cut in sorted(set(cuts or [])) if parts > 1 else []:
-        run = run + (F.col("doc_id") > cut).cast("int")
-    texts = texts.withColumn("run", run)
+    cuts = sorted(set(cuts or [])) if parts > 1 else []
+    texts = texts.withColumn("run", _number_below(F.col("doc_id"), cuts) if cuts else F.lit(0))
     # one row per run, so a single task may order them
-    opens = texts.groupBy("run").agg(F.min("doc_id").alias("doc_id"))
+    opens = texts.groupBy("run").agg(F.min("doc_id").alias("first"))
     before = F.coalesce(F.lag("run").over(Window.orderBy("run")), F.max("run").over(Window.partitionBy()))
-    opens = F.broadcast(opens.select("doc_id", before.alias("before")))
-    copies = texts.join(opens, "doc_id").select("doc_id", "text", F.col("before").alias("run"), F.lit(True).alias("last"))
+    opens = F.broadcast(opens.select("first", before.alias("before")))
+    copies = texts.join(opens, F.col("doc_id").eqNullSafe(F.col("first"))).select(
+        "doc_id", "text", F.col("before").alias("run"), F.lit(True).alias("last"))
     return (texts.withColumn("last", F.lit(False)).unionByName(copies)
-            .repartition("run").sortWithinPartitions("run", "last", "doc_id"))
+            .repartition("run").sortWithinPartitions("run", "last", "doc_id", "text"))
 
 
 def compared_with_edit(docs: DataFrame, parts: int) -> DataFrame:

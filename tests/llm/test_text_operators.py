@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+from bisect import bisect_left
 from itertools import combinations
 
 import numpy as np
@@ -149,8 +150,9 @@ def test_rule_ledger(docs, rows):
     assert report["too_few_words"] == (sum(a > 0 for a, _ in fails), sum(a > 0 and not b for a, b in fails))
 
 
-def test_digests_follow_edits(docs, rows):
-    got = {r.doc_id: r for r in digests.compared_with_edit(docs, parts=3).collect()}
+@pytest.mark.parametrize("parts", [1, 3, 2000])
+def test_digests_follow_edits(docs, rows, parts):
+    got = {r.doc_id: r for r in digests.compared_with_edit(docs, parts).collect()}
     texts = [t or "" for _, t in rows]
     for k, (i, _) in enumerate(rows):
         own, following = texts[k], texts[(k + 1) % len(texts)]
@@ -160,6 +162,12 @@ def test_digests_follow_edits(docs, rows):
     assert got[7].near_edited > got[7].near_next
 
 
+def test_runs_of_ids_are_numbered_by_their_cuts(spark):
+    cuts = list(range(10, 20_000, 10))
+    ids = spark.range(0, 21_000, 7).select("id", digests._number_below(F.col("id"), cuts).alias("run"))
+    assert all(r.run == bisect_left(cuts, r.id) for r in ids.collect())
+
+
 def test_sampled_pieces_restore_the_text(docs):
     first = {r.doc_id: r for r in segmentation.sampled_pieces(docs, PIECES).collect()}
     assert all(r.restored for r in first.values())
