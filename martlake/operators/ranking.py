@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def data_sized_buckets(df: DataFrame) -> int:
+    """As many buckets as the session has shuffle partitions, which grow with
+    the data a session is set up for, and ``DEFAULT_BUCKETS`` at least."""
+    return max(DEFAULT_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` where NULL matches NULL (NULL is a group too)."""
@@ -32,23 +38,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 
 def value_counts_below(df: DataFrame, groups: Sequence[str], value: str,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Per (groups, value): ``cnt`` rows holding it and ``below`` rows of the
     same group with a strictly smaller value, plus ``n`` rows in the group.
 
     NULL values are ignored.  Exact for any data; the approximate quantiles
-    only decide how work is split.
+    only decide how work is split, by default into ``data_sized_buckets``.
     """
-    groups = list(groups)
+    groups, buckets = list(groups), buckets or data_sized_buckets(df)
+    accuracy = max(1000, 10 * buckets)
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
     probs = [i / buckets for i in range(1, buckets)]
     if groups:
-        cuts = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+        cuts = counts.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_cuts"))
         keyed = join_null_safe(counts, cuts, groups)
     else:
         # one group: its few cut points come back as a literal array
-        found = counts.agg(F.percentile_approx(value, probs, 1000)).first()[0] or []
+        found = counts.agg(F.percentile_approx(value, probs, accuracy)).first()[0] or []
         keyed = counts.withColumn("_cuts", F.array(*[F.lit(c) for c in found]).cast(
             f"array<{counts.schema[value].dataType.simpleString()}>"))
         counts, groups = counts.withColumn("_all", F.lit(0)), ["_all"]
@@ -72,7 +79,7 @@ def value_counts_below(df: DataFrame, groups: Sequence[str], value: str,
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
                       quantiles: dict[str, float],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Per group: ``n`` and, for each named q, the smallest value v such that
     at least ceil(q × n) of the group's values are ≤ v."""
     groups = list(groups)
@@ -87,6 +94,19 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
     return ranked.groupBy(*groups).agg(F.max("n").alias("n"), *aggs)
 
 
+def dense_ranks(df: DataFrame, groups: Sequence[str], value: str, rank: str = "rank",
+                buckets: int | None = None) -> DataFrame:
+    """``df`` with the dense rank of ``value`` in its group, 1 for the highest.
+
+    Rows whose value is NULL are left out.  Values are joined back to their
+    ranks, so ``df`` must give the same values each time it is computed.
+    """
+    distinct = df.select(*groups, value).distinct()
+    ranks = value_counts_below(distinct, groups, value, buckets).select(
+        *groups, value, (F.col("n") - F.col("below")).cast("int").alias(rank))
+    return join_null_safe(df, ranks, [*groups, value])
+
+
 def consecutive_gaps(df: DataFrame, groups: Sequence[str], value: str,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group: ``n`` values, their ``lo`` and ``hi``, and ``max_gap``, the

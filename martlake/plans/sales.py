@@ -18,7 +18,9 @@ from martlake.operators.entities import (category_lookup, customer_profiles, day
                                          hours_between, month_start, seller_profiles,
                                          utc_date)
 from martlake.operators.joins import bounded_broadcast
+from martlake.operators.ranking import dense_ranks
 from martlake.plans.context import Marketplace
+from martlake.session import checkpoint_root
 
 
 def _item_totals_per_order(m: Marketplace) -> DataFrame:
@@ -229,16 +231,20 @@ def top_sellers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_monthly_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly seller revenue, its dense rank within the month and the change
-    against the seller's previous month with revenue."""
+    against the seller's previous month with revenue.
+
+    Revenues are checkpointed before they are ranked: sums of floating-point
+    prices may differ in the last digit when computed again.
+    """
     m = Marketplace(spark, raw_dir)
     months = m.order_entities.select("order_id", month_start("purchase_time").alias("month"))
     monthly = (_seller_order_totals(m).join(months, "order_id", "inner")
                .groupBy("seller_id", "month").agg(F.sum("revenue").alias("revenue"))
                .filter(F.col("revenue").isNotNull()))
+    checkpoint_root(spark)
+    monthly = monthly.checkpoint()
     prev = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("month"))
-    rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.desc("revenue")))
-    return (monthly.withColumn("rank", rank.cast("int"))
-            .withColumn("prev_revenue", prev)
+    return (dense_ranks(monthly.withColumn("prev_revenue", prev), ["month"], "revenue")
             .withColumn("change", F.col("revenue") - F.col("prev_revenue"))
             .select("seller_id", "month", "revenue", "rank", "prev_revenue", "change"))
 

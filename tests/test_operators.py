@@ -69,6 +69,19 @@ def test_upsert_versions(spark):
     assert got == {"o1": "delivered", "o2": "created", "o3": "created"}
 
 
+def test_dense_ranks_match_brute_force(spark):
+    from martlake.operators.ranking import dense_ranks
+
+    rnd = random.Random(5)
+    # one hot group, one hot value and a group without a name
+    rows = [("hot", float(rnd.randint(0, 900))) for _ in range(3000)] + [("hot", 7.0)] * 2000
+    rows += [(g, float(rnd.randint(0, 9))) for g in ("a", None) for _ in range(20)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted(map(tuple, dense_ranks(df, ["g"], "v").collect()), key=repr)
+    order = {g: sorted({v for gg, v in rows if gg == g and v is not None}, reverse=True) for g in {g for g, _ in rows}}
+    assert got == sorted(((g, v, order[g].index(v) + 1) for g, v in rows if v is not None), key=repr)
+
+
 def test_consecutive_gaps_match_brute_force(spark):
     from martlake.operators.ranking import consecutive_gaps
 
