@@ -10,6 +10,7 @@ Characters without a piece are spelt in bytes, so decoding restores any text.
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -49,6 +50,11 @@ class Lattices(dict):
                 self.pieces[piece] = i, (10.0 - model.get_score(i)) ** -sharpness
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces))
+        sizes = defaultdict(set)
+        for piece in self.pieces:
+            sizes[piece[-3:]].add(len(piece))
+        # lengths of the pieces that end in the same three characters, longest first
+        self.sizes = {end: (*sorted(found, reverse=True), 2, 1) for end, found in sizes.items() if len(end) == 3}
         self.rare = (10.0 + len(model)) ** -sharpness / 100
         self.reset()
 
@@ -75,8 +81,9 @@ class Lattices(dict):
         weight, nodes = [1.0], [0]
         for end in range(1, len(text) + 1):
             edges = []
-            for start in range(max(0, end - self.longest), end):
-                found = self.pieces.get(text[start:end])
+            for size in self.sizes.get(text[max(0, end - 3):end], (2, 1)):
+                start = end - size
+                found = self.pieces.get(text[start:end]) if start >= 0 else None
                 if found:
                     edges.append((nodes[start], found[0], weight[start] * found[1]))
             if not edges or edges[-1][0] != nodes[end - 1]:  # the last character alone has no piece
@@ -116,7 +123,7 @@ class Lattices(dict):
         del bounds, origins, ids  # the arrays can't grow while numpy looks at them
         if not steps:
             return [np.zeros(0, np.int64) for _ in texts]
-        count = sum((np.bincount(w, minlength=len(node)) for w in steps), np.zeros(len(node), np.int64))
+        count = np.bincount(np.concatenate(steps), minlength=len(node))
         ends, out = np.cumsum(count), np.zeros(count.sum(), np.int64)
         for step, (word, piece) in enumerate(zip(steps, drawn, strict=True)):
             out[ends[word] - 1 - step] = piece
