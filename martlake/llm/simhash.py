@@ -104,7 +104,8 @@ def _forest(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            close = np.bitwise_count(rest ^ one) <= max_bits
+            # of signed numbers, bitwise_count takes the absolute value
+            close = np.bitwise_count((rest ^ one).view(np.uint64)) <= max_bits
             links += [(int(one), int(x)) for x in rest[close]]
             reached += list(rest[close])
             rest = rest[~close]

@@ -15,6 +15,7 @@ from martlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from martlake.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
+CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
@@ -26,9 +27,20 @@ def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> Dat
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    """Write one small step into the shared checkpoint folder and read it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one small step into the shared checkpoint folder and read it back.
+
+    A checkpoint keeps what the optimizer inferred about its columns.  Over the
+    rounds of a loop these constraints multiply until the planner runs out of
+    memory, so none are inferred here.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(CONSTRAINTS)
+    spark.conf.set(CONSTRAINTS, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(CONSTRAINTS, before)
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def test_anchors_meet_for_all_fingerprints_within_two_bits(spark):
     assert max(map(len, found.values())) == 32
 
 
+def test_links_join_exactly_the_fingerprints_within_two_bits(spark):
+    r = random.Random(6)
+    flips = [c for k in (1, 2) for c in combinations(range(64), k)]
+    apart = [c for k in (3, 4) for c in combinations(range(58, 64), k)]
+    pairs = [(x := r.getrandbits(64), x ^ sum(1 << b for b in bits)) for bits in flips + apart]
+    signed = [frozenset(v - (v >> 63 << 64) for v in pair) for pair in pairs]
+    links = simhash.fingerprint_links(spark.createDataFrame([[v] for pair in signed for v in pair], "fingerprint long"))
+    assert set(map(frozenset, links.collect())) == set(signed[:len(flips)])
+
+
 def test_cover_has_every_difference():
     period = substrings.PERIOD
     assert {(a - b) % period for a in substrings.COVER for b in substrings.COVER} == set(range(period))
