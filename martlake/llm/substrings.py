@@ -67,14 +67,15 @@ def _anchor_places(texts: DataFrame, window: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [anchor_hashes(word_hashes(t.as_py()), window) for t in batch.column(1)]
+            marks = batch.column(1).to_numpy(zero_copy_only=False)
+            found = [anchor_hashes(word_hashes(t.as_py()), window) for t in batch.column(2)]
             yield pa.record_batch(
-                [pa.array(np.repeat(ids, [len(at) for at, _ in found])),
+                [*(pa.array(np.repeat(x, [len(at) for at, _ in found])) for x in (ids, marks)),
                  pa.array(np.concatenate([np.zeros(0, np.int64), *(at for at, _ in found)]).astype(np.int32)),
                  pa.array(np.concatenate([np.zeros(0, np.int64), *(runs for _, runs in found)]))],
-                names=["doc_id", "place", "anchor"])
+                names=["doc_id", "text_hash", "place", "anchor"])
 
-    return texts.mapInArrow(batches, "doc_id long, place int, anchor long")
+    return texts.mapInArrow(batches, "doc_id long, text_hash int, place int, anchor long")
 
 
 def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
@@ -99,7 +100,7 @@ def _windows_around(places: DataFrame, window: int) -> DataFrame:
             for doc_id, mark, text, at in zip(*batch.columns, strict=True):
                 words = word_hashes(text.as_py())
                 near = np.flatnonzero(_covered(at.values.to_numpy() - reach, reach + 1,
-                                               len(words) - window + 1))
+                                               max(0, len(words) - window + 1)))
                 found.append((window_hashes(words, window)[near].view(np.int64),
                               window_hashes(words, window, salt=1)[near].view(np.int64),
                               np.full(len(near), doc_id.as_py()), near | mark.as_py() << 32))
@@ -119,11 +120,10 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"a window needs {PERIOD} words at least")
     texts = (docs.filter("text IS NOT NULL AND doc_id IS NOT NULL")
              .select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), F.col("text").cast("binary")))
-    rows = texts.select("doc_id", "text")
-    shared = written(_shared_anchors(rows, window), "shared-runs")
-    places = (_anchor_places(rows, window).join(shared, "anchor")
-              .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    windows = written(_windows_around(texts.join(places, "doc_id"), window), "windows")
+    shared = written(_shared_anchors(texts.select("doc_id", "text"), window), "shared-runs")
+    places = (_anchor_places(texts, window).join(shared, "anchor")
+              .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    windows = written(_windows_around(texts.join(places, ["doc_id", "text_hash"]), window), "windows")
     owners = written(windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                      .filter("owner < last").drop("last"), "window-owners")
     return written(windows.join(owners, ["h1", "h2"]).filter("owner < doc_id")

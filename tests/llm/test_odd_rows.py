@@ -27,7 +27,7 @@ def _text(seed: int, n: int) -> str:
 
 PASSAGE, OWN = _text(1, 60), _text(2, 80)
 ROWS = [(None, PASSAGE), (None, None), (1, PASSAGE), (2, PASSAGE + " end"), (2, PASSAGE + " end"),
-        (2, None), (2, OWN), (3, "mail a.b@x.org"), (3, "no address here"), (None, "mail a.b@x.org")]
+        (2, None), (2, OWN), (2, ""), (2, "too short for a passage"), (3, "mail a.b@x.org"), (3, "no address here"), (None, "mail a.b@x.org")]
 
 
 @pytest.fixture(scope="module")
