@@ -1,7 +1,11 @@
 """Packing of documents into token sequences beside similar documents.
 
-Documents are taken in shards of bounded size.  Each shard has a BM25 index
-over its documents' tokens.  A seed document opens a sequence, the index
+Documents are first sorted by the tokens that tell them from others, the most
+common of these first, so that related ones stand together wherever they came
+from.  A token that very many documents share is split by their further ones.
+The sorted documents are taken in shards of bounded size.  Each shard has a
+BM25 index over its documents' tokens, weighted by how many documents of the
+whole corpus have them.  A seed document opens a sequence, the index
 returns the unused documents most like it, and these fill the rest of the
 window, best first.  The last one is cut where the window ends; what is left
 of it waits for another sequence.  So only a shard's last sequence has
@@ -11,6 +15,7 @@ padding, and related texts stand together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.storage import written
 from martlake.llm.tokens import encoder
+from martlake.llm.words import slices
 
 END_OF_TEXT = 0
 K1, B = 1.2, 0.75  # BM25's usual weights of term frequency and text length
@@ -28,13 +35,26 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+class Corpus(NamedTuple):
+    """Number of documents, their mean length, and how many have each token."""
+
+    size: int
+    mean_length: float
+    have: np.ndarray
+
+    def idf(self) -> np.ndarray:
+        """BM25's weight of each token; 0 if it finds no neighbour."""
+        return np.where(self.have < 2, 0, np.log1p((self.size - self.have + 0.5) / (self.have + 0.5)))
+
+
 class LexicalIndex:
     """BM25 over the tokens of a shard's documents.
 
     A search asks for the ``query_terms`` tokens that mark the seed most.
+    Without a ``corpus`` the documents are all there is.
     """
 
-    def __init__(self, documents: list[np.ndarray], query_terms: int = 24):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus | None = None, query_terms: int = 24):
         found = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in found])
         docs = np.repeat(np.arange(len(documents)), sizes)
@@ -42,9 +62,9 @@ class LexicalIndex:
         counts = np.concatenate([counts for _, counts in found])
         lengths = np.array([len(ids) for ids in documents], float)
         have = np.bincount(terms)
-        idf = np.log1p((len(documents) - have + 0.5) / (have + 0.5))
-        idf[have < 2] = 0  # finds no neighbour
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
+        corpus = corpus or Corpus(len(documents), lengths.mean(), have)
+        idf = np.where(have < 2, 0, corpus.idf()[:len(have)])  # no neighbour in this shard
+        norm = K1 * (1 - B + B * lengths / corpus.mean_length)
         weights = idf[terms] * counts * (K1 + 1) / (counts + norm[docs])
         ends = np.cumsum(sizes)
         self.queries = []
@@ -67,7 +87,7 @@ class LexicalIndex:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(documents: list[np.ndarray], window: int, corpus: Corpus | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces (document, start, length).
 
     Whole windows of long documents become sequences of their own.
@@ -81,7 +101,7 @@ def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[list[tuple[
     unused = np.array(left) > 0
     if not unused.any():
         return
-    index, pieces, room, next_seed = LexicalIndex(documents), [], window, 0
+    index, pieces, room, next_seed = LexicalIndex(documents, corpus), [], window, 0
 
     def take(doc: int) -> None:
         nonlocal room
@@ -111,6 +131,58 @@ def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[list[tuple[
         yield pieces
 
 
+def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, the token ids of every text and their number."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(tokenizer).encode, END_OF_TEXT.to_bytes(4, "little")
+        for batch in slices(rows):
+            ids = [encode(text.as_py() or "") + end for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()),
+                                   pa.array([len(x) // 4 for x in ids], pa.int64())], names=["doc_id", "ids", "doc_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        batches, "doc_id long, ids binary, doc_tokens long")
+
+
+def _corpus(tokens: DataFrame) -> Corpus:
+    """Counts over all documents; they grow with the vocabulary only."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [np.unique(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(0)]
+            terms, have = np.unique(np.concatenate([np.zeros(0, "<u4"), *found]), return_counts=True)
+            yield pa.record_batch([pa.array(terms.astype(np.int64)), pa.array(have.astype(np.int64))], names=["term", "have"])
+
+    counts = (tokens.select("ids").mapInArrow(batches, "term long, have long")
+              .groupBy("term").agg(F.sum("have").alias("have")).collect())
+    size, mean = tokens.agg(F.count(F.lit(1)), F.avg("doc_tokens")).first()
+    have = np.zeros(max((r.term for r in counts), default=0) + 1, np.int64)
+    have[[r.term for r in counts]] = [r.have for r in counts]
+    return Corpus(size, mean or 1.0, have)
+
+
+def _by_content(tokens: DataFrame, corpus: Corpus, telling: int = 8) -> DataFrame:
+    """``tokens`` sorted by each document's most ``telling`` tokens, common ones first."""
+    idf, rank = corpus.idf(), np.empty(len(corpus.have), ">u4")
+    rank[np.argsort(-corpus.have, kind="stable")] = np.arange(len(rank))
+
+    def key(ids: np.ndarray) -> bytes:
+        terms, counts = np.unique(ids, return_counts=True)
+        norm = K1 * (1 - B + B * len(ids) / corpus.mean_length)
+        weights = idf[terms] * counts / (counts + norm)
+        best = np.argsort(-weights, kind="stable")[:telling]
+        return np.sort(rank[terms[best][weights[best] > 0]]).tobytes()
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            keys = [key(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(1)]
+            yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary())], names=["doc_id", "ids", "row", "key"])
+
+    # row numbers spread documents with equal tokens over partitions
+    return (tokens.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
+            .mapInArrow(batches, "doc_id long, ids binary, row long, key binary")
+            .repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids"))
+
+
 def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: int = 4096,
          shard_tokens: int = 4_000_000) -> DataFrame:
     """Pieces of documents with their places in sequences of ``window`` tokens.
@@ -125,11 +197,10 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: i
     """
     def shards(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         names, documents, size = [], [], 0
-        encode, end = encoder(tokenizer).encode, END_OF_TEXT.to_bytes(4, "little")
         for batch in rows:
-            for doc_id, text in zip(*batch.columns, strict=True):
+            for doc_id, ids in zip(*batch.columns, strict=True):
                 names.append(doc_id.as_py())
-                documents.append(np.frombuffer(encode(text.as_py() or "") + end, "<u4"))
+                documents.append(np.frombuffer(ids.as_py(), "<u4"))
                 size += len(documents[-1])
                 if len(names) >= shard_documents or size >= shard_tokens:
                     yield names, documents
@@ -141,7 +212,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: i
         sequence = TaskContext.get().partitionId() << 40
         for names, documents in shards(rows):
             out = []
-            for pieces in pack_shard(documents, window):
+            for pieces in pack_shard(documents, window, corpus):
                 offset = 0
                 for doc, start, length in pieces:
                     ids = documents[doc]
@@ -152,4 +223,6 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: i
             yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out, strict=True), FIELDS.values(), strict=True)],
                                   names=list(FIELDS))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, SCHEMA)
+    tokens = written(_tokenized(docs, tokenizer), "tokens")
+    corpus = _corpus(tokens)
+    return _by_content(tokens, corpus).mapInArrow(batches, SCHEMA)

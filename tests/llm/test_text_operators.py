@@ -145,6 +145,21 @@ def test_packing_prefers_similar_documents():
     assert [[doc for doc, _, _ in s] for s in packing.pack_shard(about, window=24)] == [[0, 2], [1, 3]]
 
 
+def test_packing_finds_similar_documents_anywhere(spark):
+    topics = [words.split() for words in (
+        "river water lake fish", "engine wheel road car", "music song piano voice", "bread butter milk cheese",
+        "doctor patient blood heart", "court judge law crime")]
+    r = random.Random(4)
+    texts = [(i, " ".join(r.choices(topics[i % 6], k=30))) for i in range(48)]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), BPE, window=256,
+                          shard_documents=8).collect()
+    sequences: dict[int, list[int]] = {}
+    for row in packed:
+        sequences.setdefault(row.sequence_id, []).append(row.doc_id % 6)
+    alike = sum(max(map(s.count, s)) for s in sequences.values()) / len(packed)
+    assert {row.doc_id for row in packed} == set(range(48)) and alike > 0.8
+
+
 def test_rule_ledger(docs, rows):
     got = {r.doc_id: r for r in rules.ledger(docs).collect()}
     for i, text in rows:
