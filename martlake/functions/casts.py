@@ -19,6 +19,8 @@ INT_TEXT = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 FLOAT_TEXT = (r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$")
 # A clock time followed by a zone designator (Z, an offset or a region name).
 ZONED_TIME = r"\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*[A-Za-z+-]"
+# A date starts with its year; a clock time alone would mean today.
+DATED = r"^[\x00-\x20]*[+-]?\d{4}"
 
 
 def _text(col: Column | str) -> Column:
@@ -38,16 +40,23 @@ def cast_int(col: Column | str) -> Column:
     return F.when(has_digits, whole.try_cast("int"))
 
 
+def _cast_number(s: Column, kind: str) -> Column:
+    value = s.try_cast(kind)
+    in_range = (F.abs(value) < F.lit(float("inf"))) | s.rlike("(?i)inf|nan")
+    return F.when(s.rlike(FLOAT_TEXT) & in_range, value)
+
+
 def cast_float(col: Column | str) -> Column:
     """Parse text as a 32-bit float; decimal or exponent notation, NaN and
     Infinity allowed, surrounding blanks ignored, anything else NULL (also the
-    type suffixes and hexadecimal digits that programming languages allow)."""
-    return F.when(_text(col).rlike(FLOAT_TEXT), _text(col).try_cast("float"))
+    type suffixes and hexadecimal digits that programming languages allow, and
+    numbers too large for the type)."""
+    return _cast_number(_text(col), "float")
 
 
 def cast_double(col: Column | str) -> Column:
     """Parse text as a 64-bit float, as ``cast_float`` does."""
-    return F.when(_text(col).rlike(FLOAT_TEXT), _text(col).try_cast("double"))
+    return _cast_number(_text(col), "double")
 
 
 def _session_zone() -> str | None:
@@ -66,16 +75,17 @@ def cast_timestamp(col: Column | str) -> Column:
 
     A bare date is midnight, a missing day or month is the first, a zone
     designator in the text is honoured, and impossible calendar values
-    ('2022-02-30') or other layouts ('02/01/2022') give NULL.  Text without a
+    ('2022-02-30'), other layouts ('02/01/2022') or clock times without a date
+    give NULL.  Text without a
     zone is read as UTC whatever the session time zone is.
     """
     s = _text(col)
     zone = _session_zone()
     if zone in ("UTC", "Etc/UTC", "Z", "GMT", "+00:00"):
-        return s.try_cast("timestamp")
+        return F.when(s.rlike(DATED), s.try_cast("timestamp"))
     wall = s.try_cast("timestamp_ntz")
     as_utc = F.convert_timezone(F.lit("UTC"), _zone_column(zone), wall).cast("timestamp")
-    return F.when(s.rlike(ZONED_TIME), s.try_cast("timestamp")).otherwise(as_utc)
+    return F.when(s.rlike(DATED), F.when(s.rlike(ZONED_TIME), s.try_cast("timestamp")).otherwise(as_utc))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -1,9 +1,8 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each round is a join plus an aggregation; lineage is cut with
-``DataFrame.checkpoint()`` into the session's checkpoint folder every few
-rounds, so a lost executor recomputes at most a few rounds and plans never
-grow without bound.
+Each round is a join plus an aggregation; lineage is cut into the session's
+checkpoint folder every round or every few, so a lost executor recomputes at
+most a few rounds and plans never grow without bound.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from martlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from martlake.session import checkpoint_root
+from martlake.sources.storage import stored_copy
 
 CHECKPOINT_EVERY = 5
-CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
@@ -26,21 +25,13 @@ def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> Dat
     return df.cache()
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Write one small step into the shared checkpoint folder and read it back.
+def _step(df: DataFrame) -> DataFrame:
+    """Write one step of a loop and read it back.
 
-    A checkpoint keeps what the optimizer inferred about its columns.  Over the
-    rounds of a loop these constraints multiply until the planner runs out of
-    memory, so none are inferred here.
+    Files tell the planner their size.  A checkpoint would keep its estimate,
+    which joins multiply from step to step until planning fills the driver.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    before = spark.conf.get(CONSTRAINTS)
-    spark.conf.set(CONSTRAINTS, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set(CONSTRAINTS, before)
+    return stored_copy(df, "graph-step")
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -51,7 +42,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        jumped = _saved(parents.select("node", "parent").join(above, "parent", "left")
+        jumped = _step(parents.select("node", "parent").join(above, "parent", "left")
                         .select("node", F.coalesce("above", "parent").alias("parent"),
                                 F.col("above").isNotNull().alias("moved")))
         parents = jumped
@@ -73,22 +64,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which lets adaptive execution split joins on very busy nodes.
     """
     known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    left = _saved(known.select("src", "dst").unionByName(
+    left = _step(known.select("src", "dst").unionByName(
         known.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _saved(left.select(F.col("src").alias("node")).distinct()
+    labels = _step(left.select(F.col("src").alias("node")).distinct()
                     .withColumn("label", F.col("node")))
     left = left.filter("src <> dst")
     while not left.isEmpty():
         hooks = (left.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
                  .filter("parent < node"))
-        roots = _follow_to_roots(_saved(hooks))
-        labels = _saved(labels.join(roots.select(F.col("node").alias("label"), "parent"),
+        roots = _follow_to_roots(_step(hooks))
+        labels = _step(labels.join(roots.select(F.col("node").alias("label"), "parent"),
                                     "label", "left")
                         .select("node", F.coalesce("parent", "label").alias("label")))
         for end in ("src", "dst"):
             left = (left.join(roots.select(F.col("node").alias(end), "parent"), end, "left")
                     .withColumn(end, F.coalesce("parent", end)).drop("parent"))
-        left = _saved(left.filter("src <> dst").select("src", "dst").distinct())
+        left = _step(left.filter("src <> dst").select("src", "dst").distinct())
     return labels.select("node", F.col("label").alias("component"))
 
 

@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from martlake.session import scratch_dir
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class SchemaMismatch(ValueError):
     """An append would change the columns of an existing table."""
@@ -31,6 +35,21 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
         return None
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back, so that later steps neither repeat its work nor depend on the
+    executors that did it.  Shuffle files of the write are freed at once."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def overwrite_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path`` with ``df``."""
     df.write.format(fmt).mode("overwrite").save(path)

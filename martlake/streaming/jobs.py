@@ -11,14 +11,13 @@ the current result: for each key, its row from the newest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.order_state import progress_key
 from martlake.operators.quality import conform, quarantine
 from martlake.plans.marketplace import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
 from martlake.sources.landing import load_date_stamp
-from martlake.sources.storage import append_sink, stored_schema
 from martlake.streaming.files import csv_file_stream, run
 
 
@@ -61,6 +60,12 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's zone is."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def hourly_orders_stream(spark: SparkSession, folder: str, result_path: str,
                          checkpoint: str, trigger: dict | None = None):
     """Distinct orders per UTC purchase hour, updated as late rows arrive.
@@ -70,7 +75,7 @@ def hourly_orders_stream(spark: SparkSession, folder: str, result_path: str,
     """
     rows = conform(csv_file_stream(spark, folder, ORDERS.columns), ORDERS.spec)
     hours = (rows.filter(F.col("order_purchase_timestamp").isNotNull())
-             .select(F.date_trunc("hour", F.col("order_purchase_timestamp")).alias("hour"),
+             .select(utc_hour(F.col("order_purchase_timestamp")).alias("hour"),
                      "order_id")
              .dropDuplicates(["hour", "order_id"]))
     counts = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("orders"))
@@ -90,27 +95,20 @@ def seller_revenue_stream(spark: SparkSession, folder: str, result_path: str,
     return run(writer, trigger)
 
 
-def _append_new_alerts(alert_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.groupBy("review_id", "order_id").agg(
-            F.min("review_score").alias("review_score"),
-            F.min("review_creation_date").alias("review_creation_date"))
-        spark = batch.sparkSession
-        if stored_schema(spark, alert_path) is not None:
-            # a replayed batch finds its alerts already stored and adds nothing
-            seen = spark.read.parquet(alert_path).select("review_id", "order_id")
-            alerts = alerts.join(seen, ["review_id", "order_id"], "left_anti")
-        append_sink(alerts, alert_path)
-    return write
-
-
 def low_review_alerts_stream(spark: SparkSession, folder: str, alert_path: str,
                              checkpoint: str, trigger: dict | None = None):
-    """One alert per (review_id, order_id) with a score of 1 or 2."""
+    """One alert per (review_id, order_id) with a score of 1 or 2, holding the
+    lowest score and the earliest creation date that have arrived.
+
+    The log at ``alert_path`` only grows: a pair is written when it appears
+    and again only when a later file lowers its score or date.  Read it with
+    ``latest_per_key``.
+    """
     rows = conform(csv_file_stream(spark, folder, ORDER_REVIEWS.columns), ORDER_REVIEWS.spec)
-    low = rows.filter(F.col("review_score").isin(1, 2)).select(
-        "review_id", "order_id", "review_score", "review_creation_date")
-    writer = (low.writeStream.outputMode("append").foreachBatch(_append_new_alerts(alert_path))
+    alerts = rows.filter(F.col("review_score").isin(1, 2)).groupBy("review_id", "order_id").agg(
+        F.min("review_score").alias("review_score"),
+        F.min("review_creation_date").alias("review_creation_date"))
+    writer = (alerts.writeStream.outputMode("update").foreachBatch(_write_changes(alert_path))
               .option("checkpointLocation", checkpoint))
     return run(writer, trigger)
 

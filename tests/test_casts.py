@@ -21,7 +21,7 @@ FLOAT_CASES = [
     ("1e2", 100.0), ("12.5", 12.5), (" 12.5 ", 12.5), ("0.00", 0.0), ("1,5", None),
     ("12,50", None), ("1.299,90", None), ("n/a", None), ("-", None), ("abc", None),
     ("Infinity", math.inf), ("-Infinity", -math.inf), (None, None),
-    ("12d", None), ("1.5f", None), ("0x1p3", None), ("1.5e-1", 0.15), (".5", 0.5), (".", None),
+    ("1e400", None), ("-1e400", None), ("12d", None), ("1.5f", None), ("0x1p3", None), ("1.5e-1", 0.15), (".5", 0.5), (".", None),
 ]
 
 TS_CASES = [
@@ -32,6 +32,8 @@ TS_CASES = [
     ("2018-01", dt.datetime(2018, 1, 1)),
     ("02/01/2018", None), ("2018-02-30", None), ("2022-02-30 10:00:00", None),
     ("pending", None), ("ontem", None), ("n/a", None), (None, None),
+    ("12:30:00", None), ("T12:30", None), (" 12:30 ", None), ("12:30+02:00", None),
+    (" 2018-01-02 ", dt.datetime(2018, 1, 2)),
 ]
 
 
@@ -54,6 +56,11 @@ def test_float_and_double_cases(spark):
     assert math.isnan(nan)
 
 
+def test_numbers_too_large_for_the_type(spark):
+    assert _one(spark, ["1e40", "-1e40", "3.4e38"], cast_float) == [None, None, pytest.approx(3.4e38)]
+    assert _one(spark, ["1e40"], cast_double) == [1e40]
+
+
 def test_timestamp_cases_in_utc(spark):
     got = _one(spark, [v for v, _ in TS_CASES], cast_timestamp)
     assert got == [want for _, want in TS_CASES]

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from martlake.operators import graphs
 from martlake.operators.graphs import basket_pagerank, connected_components
 from martlake.plans.baskets import pair_counts
 
@@ -81,11 +82,21 @@ def test_connected_components_smallest_name(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "d", "x": "d", "f": "f"}
 
 
-def test_long_chain_is_one_component(spark):
+def test_long_chain_is_one_component(spark, monkeypatch):
+    """Also: what the planner expects of a step stays within what its files hold."""
+    sizes, stored = [], graphs.stored_copy
+
+    def watched(df, purpose):
+        out = stored(df, purpose)
+        sizes.append(int(str(out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return out
+
+    monkeypatch.setattr(graphs, "stored_copy", watched)
     n = 3000
     df = spark.range(n).selectExpr("id * 7919 % 3000 AS src", "(id + 1) % 3000 * 7919 % 3000 AS dst")
     got = connected_components(df.filter("src <> 0 OR dst <> 0")).select("component").distinct().collect()
     assert [r.component for r in got] == [0]
+    assert max(sizes) < 1_000_000
 
 
 def test_star_and_null_edges(spark):
