@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import digests, packing, quality_model, rules, segmentation, simhash, substrings, toxicity
+from martlake.llm import (digests, filter_audit, packing, quality_model, rules, segmentation, simhash, substrings, toxicity,
+                          url_filter)
 from martlake.llm import personal_data as pii
 
 # words as the reports count them: runs of anything but space and tab to carriage return
@@ -102,3 +103,24 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.sampled_pieces(documents(spark, folder), model).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return filter_audit.filter_audit(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is allowed, by rule or by what the rules teach."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    model = url_filter.trained(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.judged(pages, URL_RULES, model)
