@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from martlake.operators.quality import TableSpec, conform, quarantine
 from martlake.operators.star import STAR_TABLES, build_star
 from martlake.plans.marketplace import TABLES, SourceTable, landing_name
-from martlake.sources.landing import (check_delivery, csv_scan, load_date_stamp,
-                                      source_completeness, source_manifest)
+from martlake.sources.csv_split import parts_scan
+from martlake.sources.landing import (check_delivery, load_date_stamp, source_completeness,
+                                      source_manifest)
 from martlake.sources.storage import (Lake, bucketed_table_sink, external_table_sink, quote_name,
                                      stored_schema)
 
@@ -65,28 +65,40 @@ def ingest_job(spark: SparkSession, delivery_dir: str, lake: Lake, prefix: str,
     """Check the delivery, then land every CSV file as an all-string table.
 
     Fails before writing anything when a required file is missing or
-    duplicated.  Extra files whose names give one table are landed together.  Returns one row per landed table: table_name, rows,
-    loading_date.
+    duplicated, or when extra files that give one table differ in columns; such
+    files are landed together.  Large files are read by many tasks.  Returns one
+    row per landed table: table_name, rows, loading_date.
     """
     manifest = source_manifest(spark, delivery_dir, prefix)
-    files = manifest.select("table_name", "path").collect()
+    files = manifest.select("table_name", "path", "bytes").collect()
     check_delivery(source_completeness(manifest, required_landing_names(prefix)))
-    paths: dict[str, list[str]] = {}
+    parts: dict[str, list[tuple[str, int]]] = {}
     for f in sorted(files, key=lambda r: (r.table_name, r.path)):
-        paths.setdefault(f.table_name, []).append(f.path)
+        parts.setdefault(f.table_name, []).append((f.path, f.bytes))
+    scans = dict(zip(parts, run_concurrently([lambda n=name: parts_scan(spark, parts[n]) for name in parts])))
 
     def land(name: str) -> int:
-        scans = [csv_scan(spark, path) for path in paths[name]]
-        landed = load_date_stamp(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans),
-                                 loading_date)
         path = lake.landing_path(name)
-        return _write_counted(landed, lambda d: lake.replace(d, path), path, lake.fmt)
+        return _write_counted(load_date_stamp(scans[name], loading_date), lambda d: lake.replace(d, path), path, lake.fmt)
 
-    counts = run_concurrently([lambda n=name: land(n) for name in paths])
-    out = [(name, rows, loading_date) for name, rows in zip(paths, counts)]
+    counts = run_concurrently([lambda n=name: land(n) for name in scans])
+    out = [(name, rows, loading_date) for name, rows in zip(scans, counts)]
     return spark.createDataFrame(out, "table_name string, rows bigint, loading_date string")
 
 
+def land_parts(spark: SparkSession, folder: str, lake: Lake, name: str, loading_date: str) -> DataFrame:
+    """Land all CSV files of ``folder`` as the one table ``name``, replacing it.
+
+    Fails before writing anything when the files' columns differ.  Returns the
+    landed table.
+    """
+    files = source_manifest(spark, folder, name).select("path", "bytes").orderBy("path").collect()
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {folder}")
+    lake.replace(load_date_stamp(parts_scan(spark, [tuple(f) for f in files]), loading_date), lake.landing_path(name))
+    return lake.read(spark, lake.landing_path(name))
+
+
 def missing_columns(df: DataFrame, spec: TableSpec) -> list[str]:
     return [c for c in spec.expected if c not in df.columns]
 
