@@ -88,6 +88,19 @@ def register_external(spark: SparkSession, name: str, path: str,
     return spark.catalog.createTable(name, path=path, source=fmt)
 
 
+def point_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Make catalog table ``name`` show the folder ``path``.
+
+    An existing table with the same columns is pointed there in one step, so
+    that readers never miss the name.
+    """
+    if spark.catalog.tableExists(name) and spark.table(name).schema == table_scan(spark, path, fmt).schema:
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        register_external(spark, name, path, fmt)
+
+
 def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
