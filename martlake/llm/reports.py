@@ -98,11 +98,10 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and digest of the pieces drawn for every document, and whether
-    they spell the text again."""
+    """The pieces drawn for every document, and whether they spell the text again."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.sampled_pieces(documents(spark, folder), model).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ weight of all ways to reach each position; backward sampling then draws one
 way, from the end to the start, in proportion to its weight.  The draws come
 from a hash of the row's key, so a row gets the same pieces in every run.
 Characters without a piece are spelt in bytes, so decoding restores any text.
+
+Both passes go over the words of many texts at once: all first characters,
+then all second ones, and so on.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,23 +24,30 @@ from sentencepiece import SentencePieceProcessor
 from martlake.llm.words import mix, slices
 
 SPACE = "▁"  # how pieces write a space
-MOST_NODES = 4_000_000
+NO_CHARACTER = 0x110000  # stands for a written SPACE, which no piece may hold
+SMALLEST = 1e-150
+
+
+def _spread(codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + np.uint64(1))
+
 
+def _step(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of runs of characters, each one character longer."""
+    return (hashes ^ _spread(codes)) * np.uint64(0x9E3779B97F4A7C15)
 
-class Lattices(dict):
-    """The lattice's last node for every word seen; cleared when it holds
-    ``MOST_NODES`` nodes.
 
-    Node k has edges whose entries in ``bounds`` rise from k to k + 1, one
-    step per way to arrive, so a number drawn between them picks an edge.
-    Node 0 is the start of all words.
+class Lattices:
+    """The pieces of a model with their weights, and the start of every piece.
+
+    ``prefixes`` has, for each length, the sorted hashes of all starts of that
+    length, and the numbers of those that are pieces themselves (or -1).
     """
 
     def __init__(self, path: str, sharpness: float):
-        super().__init__()
         model = SentencePieceProcessor(model_file=path)
         self.bytes = [b""] * len(model)
-        self.pieces, self.spelt = {}, [0] * 256
+        self.pieces, self.spelt = {}, np.zeros(256, np.int64)
         for i in range(len(model)):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -50,85 +58,105 @@ class Lattices(dict):
                 self.pieces[piece] = i, (10.0 - model.get_score(i)) ** -sharpness
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces))
-        sizes = defaultdict(set)
-        for piece in self.pieces:
-            sizes[piece[-3:]].add(len(piece))
-        # lengths of the pieces that end in the same three characters, longest first
-        self.sizes = {end: (*sorted(found, reverse=True), 2, 1) for end, found in sizes.items() if len(end) == 3}
         self.rare = (10.0 + len(model)) ** -sharpness / 100
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.bounds, self.origins, self.ids = array("d", [1.0]), array("q", [0]), array("q", [-1])
-        self.nodes = 1
-
-    def _node(self, edges: list[tuple[int, int, float]]) -> int:
-        total, reached, node = sum(w for _, _, w in edges), 0.0, self.nodes
-        for origin, piece, weight in edges:
-            reached += weight
-            self.bounds.append(node + reached / total)
-            self.origins.append(origin)
-            self.ids.append(piece)
-        self.bounds[-1] = node + 1.0
-        self.nodes += 1
-        return node
-
-    def __missing__(self, word: str) -> int:
-        # a space before the word is the only one that pieces may hold
-        text = word[:1].replace(" ", SPACE) + word[1:].replace(SPACE, "￿") if word[:1] != SPACE \
-            else "￿" + word[1:].replace(SPACE, "￿")
-        weight, nodes = [1.0], [0]
-        for end in range(1, len(text) + 1):
-            edges = []
-            for size in self.sizes.get(text[max(0, end - 3):end], (2, 1)):
-                start = end - size
-                found = self.pieces.get(text[start:end]) if start >= 0 else None
-                if found:
-                    edges.append((nodes[start], found[0], weight[start] * found[1]))
-            if not edges or edges[-1][0] != nodes[end - 1]:  # the last character alone has no piece
-                data, node = word[end - 1].encode(), nodes[end - 1]
-                for byte in data[:-1]:
-                    node = self._node([(node, self.spelt[byte], 1.0)])
-                edges.append((node, self.spelt[data[-1]], weight[end - 1] * self.rare))
-            weight.append(sum(w for _, _, w in edges))
-            nodes.append(self._node(edges))
-            if weight[-1] < 1e-150:  # only ratios matter
-                weight = [w * 1e150 for w in weight] if len(weight) <= self.longest else \
-                    [0.0] * (len(weight) - self.longest) + [w * 1e150 for w in weight[-self.longest:]]
-        self[word] = nodes[-1]
-        return nodes[-1]
+        self.weights = np.zeros(len(model) + 1, np.float32)  # the last one, 0, is that of no piece
+        for i, weight in self.pieces.values():
+            self.weights[i] = weight
+        self.prefixes = []
+        for size in range(1, self.longest + 1):
+            starts = dict.fromkeys((p[:size] for p in self.pieces if len(p) >= size), -1)
+            starts |= {p: i for p, (i, _) in self.pieces.items() if len(p) == size}
+            codes = np.frombuffer("".join(starts).encode("utf-32-le"), "<u4").reshape(-1, size)
+            hashes = np.zeros(len(codes), np.uint64)
+            for column in codes.T:
+                hashes = _step(hashes, column)
+            order = np.argsort(hashes)
+            self.prefixes.append((hashes[order], np.array(list(starts.values()))[order]))
+
+    def _edges(self, codes: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Piece that ends with each character, for every length (columns), or -1.
+        ``left`` counts the characters from each to its word's end."""
+        found = np.full((len(codes), self.longest), -1, np.int32)
+        start, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for size, (known, pieces) in enumerate(self.prefixes, 1):
+            longer = left[start] >= size
+            start = start[longer]
+            hashes = _step(hashes[longer], codes[start + size - 1])
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            same = known[at] == hashes
+            start, hashes = start[same], hashes[same]
+            found[start + size - 1, size - 1] = pieces[at[same]]
+        return found
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every text, drawn by its key."""
-        if self.nodes > MOST_NODES:
-            self.reset()
-        words = [[first, *(" " + w for w in rest)] for first, *rest in (t.split(" ") for t in texts)]
-        sizes = np.array([len(w) for w in words])
-        node = np.fromiter((self[w] if w else 0 for text in words for w in text), np.int64, sizes.sum())
-        place = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        seed = mix(np.repeat(mix(keys.astype(np.int64).view(np.uint64)), sizes) + place.astype(np.uint64))
-        bounds, origins, ids = (np.frombuffer(x, t) for x, t in (
-            (self.bounds, float), (self.origins, np.int64), (self.ids, np.int64)))
-        word, steps, drawn = np.flatnonzero(node), [], []
-        step = 0
-        while len(word):
-            chance = (mix(seed[word] + np.uint64(step)) >> np.uint64(24)) * 2.0**-40 * (1 - 2.0**-20)
-            edge = np.searchsorted(bounds, node[word] + chance, side="right")
-            steps.append(word)
-            drawn.append(ids[edge])
-            node[word] = origins[edge]
-            word = word[node[word] > 0]
-            step += 1
-        del bounds, origins, ids  # the arrays can't grow while numpy looks at them
-        if not steps:
+        lengths = np.array([len(t) for t in texts], np.int64)
+        ends = np.cumsum(lengths)
+        written = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        if not len(written):
             return [np.zeros(0, np.int64) for _ in texts]
-        count = np.bincount(np.concatenate(steps), minlength=len(node))
-        ends, out = np.cumsum(count), np.zeros(count.sum(), np.int64)
-        for step, (word, piece) in enumerate(zip(steps, drawn, strict=True)):
-            out[ends[word] - 1 - step] = piece
-        last = np.r_[0, ends][np.cumsum(sizes)]
-        return np.split(out, last[:-1])
+        codes = np.where(written == ord(" "), ord(SPACE), np.where(written == ord(SPACE), NO_CHARACTER, written))
+        opens = written == ord(" ")  # a space opens a word, and so does a text
+        opens[(ends - lengths)[lengths > 0]] = True
+        first = np.flatnonzero(opens)
+        sizes = np.diff(np.append(first, len(codes)))
+        place = np.arange(len(codes)) - np.repeat(first, sizes)
+        pieces = self._edges(codes, np.repeat(sizes, sizes) - place)
+        chances = self.weights[pieces]
+        chances[pieces[:, 0] < 0, 0] = self.rare
+        self._filter(chances, place)
+        drawn = self._draw(chances, pieces, first, sizes, mix(
+            np.repeat(mix(keys.astype(np.int64).view(np.uint64)), lengths)[first]
+            + (first - np.repeat(ends - lengths, lengths)[first]).astype(np.uint64)))
+        return self._spelt_out(drawn, written, ends)
+
+    def _filter(self, chances: np.ndarray, place: np.ndarray) -> None:
+        """Turn the weights of the pieces that end with each character into
+        running sums of their chances, by all ways to reach their starts."""
+        order = np.argsort(place, kind="stable")
+        cuts = np.cumsum(np.bincount(place))
+        reach = np.ones(len(place) + 1)  # weight of all ways to the start of each character
+        after = np.zeros(len(place))  # and to its end
+        back = np.arange(self.longest)
+        for at, (begin, end) in enumerate(zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)):
+            here, sizes = order[begin:end], min(at + 1, self.longest)
+            if at:
+                reach[here] = after[here - 1]
+            sums = np.cumsum(chances[here, :sizes] * reach[here[:, None] - back[:sizes]], axis=1)
+            after[here] = sums[:, -1]
+            chances[here, :sizes] = sums / sums[:, -1:]
+            low = here[sums[:, -1] < SMALLEST]
+            if len(low):  # only ratios matter
+                after[low] /= SMALLEST
+                reach[low[:, None] - back[:sizes]] /= SMALLEST
+
+    def _draw(self, chances: np.ndarray, pieces: np.ndarray, first: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """One piece after the other of every word, from its end: the piece that
+        ends with each character, -1 where none does, -2 for one spelt in bytes."""
+        drawn = np.full(len(chances), -1, np.int64)
+        last, left, step = first + sizes - 1, sizes.copy(), 0
+        while len(last):
+            chance = (mix(seeds + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
+            size = np.argmax(chances[last] > chance[:, None], axis=1)
+            found = pieces[last, size]
+            drawn[last] = np.where(found < 0, -2, found)
+            left = left - size - 1
+            last = last - size - 1
+            more = left > 0
+            last, left, seeds, step = last[more], left[more], seeds[more], step + 1
+        return drawn
+
+    def _spelt_out(self, drawn: np.ndarray, written: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The drawn pieces of every text, with bytes for characters that have none."""
+        chosen = np.flatnonzero(drawn != -1)
+        ids, codes = drawn[chosen], written[chosen]
+        count = np.where(ids == -2, 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF), 1)
+        spelt = np.repeat(ids == -2, count)
+        ids = np.repeat(ids, count)
+        text = codes[drawn[chosen] == -2].astype("<u4").tobytes().decode("utf-32-le")
+        ids[spelt] = self.spelt[np.frombuffer(text.encode(), np.uint8)]
+        upto = np.append(0, np.cumsum(count))[np.searchsorted(chosen, ends)]
+        return np.split(ids, upto[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode()
@@ -139,6 +167,17 @@ def lattices(path: str, sharpness: float) -> Lattices:
     return Lattices(path, sharpness)
 
 
+def _bounded(texts: list[str], most: int) -> Iterator[slice]:
+    """Neighbouring texts of at most ``most`` characters together, or one."""
+    begin, size = 0, 0
+    for end, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield slice(begin, end)
+            begin, size = end, 0
+        size += len(text)
+    yield slice(begin, len(texts))
+
+
 def sampled_pieces(docs: DataFrame, model: str, sharpness: float = 1.5) -> DataFrame:
     """doc_id, pieces (ids) and restored of every text.
 
@@ -149,8 +188,8 @@ def sampled_pieces(docs: DataFrame, model: str, sharpness: float = 1.5) -> DataF
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = lattices(model, sharpness)
         for batch in slices(rows, 200):
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            found = words.sample(texts, batch.column(0).to_numpy(zero_copy_only=False))
+            texts, keys = [t or "" for t in batch.column(1).to_pylist()], batch.column(0).to_numpy(zero_copy_only=False)
+            found = [ids for part in _bounded(texts, 200_000) for ids in words.sample(texts[part], keys[part])]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32())),
                                    pa.array([words.decode(p) == t for p, t in zip(found, texts, strict=True)])],
                                   names=["doc_id", "pieces", "restored"])
