@@ -134,11 +134,12 @@ def pack_shard(documents: list[np.ndarray], window: int, corpus: Corpus | None =
 def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, the token ids of every text and their number."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, END_OF_TEXT.to_bytes(4, "little")
+        chunks, end = encoder(tokenizer), END_OF_TEXT.to_bytes(4, "little")
         for batch in slices(rows):
-            ids = [encode(text.as_py() or "") + end for text in batch.column(1)]
+            ids = [chunks.encode(text.as_py() or "") + end for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()),
                                    pa.array([len(x) // 4 for x in ids], pa.int64())], names=["doc_id", "ids", "doc_tokens"])
+        chunks.clear()  # later tasks of this process need the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         batches, "doc_id long, ids binary, doc_tokens long")
@@ -147,7 +148,7 @@ def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
 def _corpus(tokens: DataFrame) -> Corpus:
     """Counts over all documents; they grow with the vocabulary only."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             found = [np.unique(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(0)]
             terms, have = np.unique(np.concatenate([np.zeros(0, "<u4"), *found]), return_counts=True)
             yield pa.record_batch([pa.array(terms.astype(np.int64)), pa.array(have.astype(np.int64))], names=["term", "have"])
@@ -173,7 +174,7 @@ def _by_content(tokens: DataFrame, corpus: Corpus, telling: int = 8) -> DataFram
         return np.sort(rank[terms[best][weights[best] > 0]]).tobytes()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in slices(rows):
             keys = [key(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(1)]
             yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary())], names=["doc_id", "ids", "row", "key"])
 
@@ -197,7 +198,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: i
     """
     def shards(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         names, documents, size = [], [], 0
-        for batch in rows:
+        for batch in slices(rows):
             for doc_id, ids in zip(*batch.columns, strict=True):
                 names.append(doc_id.as_py())
                 documents.append(np.frombuffer(ids.as_py(), "<u4"))

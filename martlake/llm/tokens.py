@@ -15,7 +15,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # chunks whose characters every regular-expression engine classes alike
 PLAIN = re.compile(r" ?[\n!-~À-ɏ]*").fullmatch
 BEFORE_WORD = re.compile(r" (?=\S)")
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
 
 
 def _byte_ranks(vocabulary: dict[str, int], special: set[str]) -> dict[bytes, int]:
