@@ -5,8 +5,8 @@ and phone numbers.  Other identifiers are found by their surroundings.  Known
 identifiers (the four kinds and long hexadecimal keys) induce lexical
 patterns: the two words before them.  Patterns and the texts they introduce
 form a graph, and scores flow over it: a pattern is as good as the mean of
-what it introduces, an unknown text as good as its best pattern.  After a few
-rounds, whatever a trusted pattern introduces counts as an identifier too.
+what it introduces, an unknown text as good as the best other pattern that
+introduces it.  After a few rounds, whatever a trusted pattern introduces counts as an identifier too.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.storage import unused_name, written
-from martlake.operators.joins import bounded_broadcast
 
 # Possessive quantifiers and look-behinds change no match; they keep the time
 # in proportion to the text, whatever it holds.
@@ -30,7 +29,7 @@ KINDS = [*PATTERNS, "context"]
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 # a word with a digit, whole
 NUMBERED = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-MOST_SENT = 100_000  # documents with spans that are sent to every executor; beyond that, documents are shuffled
+MOST_SENT = 1_000_000  # spans that are sent to every executor, 12 bytes each; beyond that, documents are shuffled
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -134,8 +133,9 @@ def _numbered_words(found: DataFrame) -> DataFrame:
     # quotes and punctuation around a word aren't part of the identifier
     core = F.regexp_extract("word.found", r"^[^A-Za-z0-9]*+(.*[A-Za-z0-9])", 1)
     lead = F.length(F.regexp_extract("word.found", "^[^A-Za-z0-9]*+", 0))
-    before = F.split(F.trim(F.regexp_replace(F.lower(F.right(F.col("word.before"), F.lit(80))),
-                                            r"[^\p{L}=:]+", " ")), " ")
+    near = F.right(F.col("word.before"), F.lit(80))
+    near = F.when(F.length("word.before") > 80, F.regexp_replace(near, r"^[\p{L}=:]+", "")).otherwise(near)  # no half words
+    before = F.split(F.trim(F.regexp_replace(F.lower(near), r"[^\p{L}=:]+", " ")), " ")
     start = F.col("word.start") + lead
     rows = rows.select(
         "row", core.alias("value"), start.alias("start"), (start + F.length(core)).alias("end"), "spans",
@@ -148,19 +148,24 @@ def induced_patterns(words: DataFrame, rounds: int = 3, trust: float = 0.8, supp
     """Patterns whose introduced texts are identifiers with a mean score of at
     least ``trust``, ``support`` different ones or more.
 
-    ``words`` has value, pattern and seed (known to be an identifier).
+    ``words`` has value, pattern and seed (known to be an identifier).  What a
+    pattern says of a value never counts for that pattern itself.
     """
     edges = written(words.filter((F.col("pattern") != "") & (F.col("value") != ""))
                     .groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")),
                     "pattern-values")
-    scores = None
-    for _ in range(rounds):
-        scored = edges.withColumn("score", F.col("seed")) if scores is None else (
-            edges.join(scores, "value", "left").withColumn("score", F.greatest("seed", "heard")))
+    scored = edges.withColumn("score", F.col("seed"))
+    for left in reversed(range(rounds)):
         good = written(scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("support")),
                        "pattern-trust")
-        scores = written(edges.join(good.filter(F.col("support") >= support), "pattern")
-                         .groupBy("value").agg(F.max("trust").alias("heard")), "value-scores")
+        if left:
+            said = edges.join(good.filter(F.col("support") >= support).drop("support"), "pattern")
+            best = written(said.groupBy("value").agg(F.max(F.struct("trust", "pattern")).alias("best")), "value-scores")
+            other = (said.join(best, "value").filter("pattern <> best.pattern").groupBy("value")
+                     .agg(F.max("trust").alias("other")))
+            heard = F.when(F.col("best.pattern") == F.col("pattern"), F.col("other")).otherwise(F.col("best.trust"))
+            scored = (edges.join(best, "value", "left").join(other, "value", "left")
+                      .withColumn("score", F.greatest("seed", heard)))
     return good.filter((F.col("trust") >= trust) & (F.col("support") >= support)).select("pattern")
 
 
@@ -217,5 +222,6 @@ def masked(docs: DataFrame) -> DataFrame:
                         F.substring(F.col("text"), end + 1, F.length("text")))
 
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(_bind(merged, pieces))
-    return docs.withColumn(row, _row()).join(bounded_broadcast(spans, MOST_SENT), row, "left").select(
+    few = (spans.agg(F.sum(F.size(found))).first()[0] or 0) <= MOST_SENT
+    return docs.withColumn(row, _row()).join(F.broadcast(spans) if few else spans, row, "left").select(
         *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))

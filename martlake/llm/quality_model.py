@@ -132,10 +132,16 @@ def _descend(x: np.ndarray, y: np.ndarray, hidden: int, steps: int, seed: int) -
 
 def fit(texts: list[str | None], labels: list[int], words: int = 20_000, hidden: int = 24,
         steps: int = 300, seed: int = 7) -> QualityModel:
-    """Train on labelled texts; every fifth row is kept for the temperature."""
+    """Train on labelled texts; every fifth row is kept for the temperature.
+    Without texts of both labels, all texts score alike."""
     texts = [t or "" for t in texts]
     rows, vectors = word_vectors(texts, words)
     model = QualityModel(Lookup(rows), vectors, [], np.zeros(0), np.zeros(0))
+    if len(set(labels)) < 2:
+        size, good = len(model.features("")), (sum(labels) + 1) / (len(labels) + 2)
+        model.centre, model.spread = np.zeros(size), np.ones(size)
+        model.layers = [np.zeros((size, 1)), np.zeros(1), np.zeros(1), np.log([good / (1 - good)])]
+        return model
     x, y = np.array([model.features(t) for t in texts]), np.array(labels, float)
     held = np.arange(len(y)) % 5 == 4
     model.centre, model.spread = x.mean(0), x.std(0) + 1e-3
@@ -159,8 +165,6 @@ def trained(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_chars:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     rows = (docs.select(F.col("doc_id").cast("long"), "text").filter(F.length("text") <= max_chars)
             .join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"]))
-    if rows["quality"].nunique() < 2:
-        raise ValueError("training needs documents of both labels")
     return fit(rows["text"].tolist(), rows["quality"].tolist())
 
 

@@ -31,13 +31,13 @@ class Vocabulary(dict):
         return number
 
 
-def _counted(docs: DataFrame, keep: list[str], shard_terms: int) -> DataFrame:
+def _counted(docs: DataFrame, keep: list[str], shard_terms: int, buckets: int) -> DataFrame:
     """One row per shard: its documents' ``keep`` columns (rows), the matrix in
     compressed sparse rows (starts, terms, counts), and the words in the order
-    of the numbers in terms."""
+    of the numbers in terms, one list for each bucket."""
     kept = docs.select(F.struct(*keep).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     schema = (f"shard long, rows array<{kept.schema['row'].dataType.simpleString()}>, starts array<int>, terms array<int>, "
-              "counts array<int>, words array<binary>")
+              "counts array<int>, words array<array<binary>>")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -45,11 +45,17 @@ def _counted(docs: DataFrame, keep: list[str], shard_terms: int) -> DataFrame:
 
         def one() -> pa.RecordBatch:
             documents = pa.concat_arrays(held)
+            bucket = np.fromiter((crc32(word) % buckets for word in words), np.int32, len(words))
+            order = np.argsort(bucket, kind="stable")
+            number = np.empty(len(words), np.int32)
+            number[order] = np.arange(len(words))
+            cuts = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
+            dealt = pa.ListArray.from_arrays(cuts, pa.array(list(words), pa.binary()).take(pa.array(order)))
             return pa.record_batch(
                 [pa.array([shard]), pa.ListArray.from_arrays([0, len(documents)], documents),
                  *(pa.ListArray.from_arrays([0, len(x)], pa.array(x, pa.int32()))
-                   for x in (np.array(starts), np.concatenate(terms), np.concatenate(counts))),
-                 pa.array([list(words)], pa.list_(pa.binary()))],
+                   for x in (np.array(starts), number[np.concatenate(terms)], np.concatenate(counts))),
+                 pa.ListArray.from_arrays([0, buckets], dealt)],
                 names=["shard", "rows", "starts", "terms", "counts", "words"])
 
         for batch in slices(rows, 100):
@@ -70,33 +76,19 @@ def _counted(docs: DataFrame, keep: list[str], shard_terms: int) -> DataFrame:
 
 
 def _numbered(shards: DataFrame, buckets: int) -> DataFrame:
-    """For every shard, the numbers that its words have in all shards: parts
-    of places (in the shard's own numbering) and numbers."""
-    def dealt(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for shard, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = words.values
-                bucket = np.fromiter((crc32(w) % buckets for w in words.to_pylist()), np.int32, len(words))
-                order = np.argsort(bucket, kind="stable").astype(np.int32)
-                filled, first = np.unique(bucket[order], return_index=True)
-                cuts = pa.array(np.append(first, len(order)), pa.int32())
-                yield pa.record_batch(
-                    [pa.array(filled), pa.array(np.full(len(filled), shard)),
-                     pa.ListArray.from_arrays(cuts, pa.array(order)), pa.ListArray.from_arrays(cuts, words.take(pa.array(order)))],
-                    names=["bucket", "shard", "places", "words"])
-
-    def numbers(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every shard and bucket, the numbers that its words have in all
+    shards: those of the bucket (numbers), counted from ``first``."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = Vocabulary(), TaskContext.get().partitionId() << 40
         for batch in rows:
-            codes = [np.fromiter(map(words.__getitem__, part.values.to_pylist()), np.int64, len(part)) + first
-                     for part in batch.column(3)]
-            yield pa.record_batch([batch.column(1), batch.column(2), pa.array(codes, pa.list_(pa.int64()))],
-                                  names=["shard", "places", "numbers"])
+            numbers = [np.fromiter(map(words.__getitem__, part.values.to_pylist()), np.int32, len(part)) for part in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.full(len(numbers), first)),
+                                   pa.array(numbers, pa.list_(pa.int32()))], names=["shard", "bucket", "first", "numbers"])
 
     # sorted, so that a repeated task gives the same numbers
-    return (shards.select("shard", "words").mapInArrow(dealt, "bucket int, shard long, places array<int>, words array<binary>")
+    return (shards.select("shard", F.posexplode("words").alias("bucket", "words")).filter(F.size("words") > 0)
             .repartition(buckets, "bucket").sortWithinPartitions("bucket", "shard")
-            .mapInArrow(numbers, "shard long, places array<int>, numbers array<long>"))
+            .mapInArrow(batches, "shard long, bucket int, first long, numbers array<int>"))
 
 
 def term_matrix(docs: DataFrame, keep: list[str], shard_terms: int = 1_000_000) -> DataFrame:
@@ -109,18 +101,18 @@ def term_matrix(docs: DataFrame, keep: list[str], shard_terms: int = 1_000_000)
     carriage return; NULL and empty texts have empty rows.  A shard is closed
     when it has ``shard_terms`` entries.
     """
-    shards = written(_counted(docs, keep, shard_terms), "term-shards")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = _numbered(shards, buckets).groupBy("shard").agg(F.collect_list(F.struct("places", "numbers")).alias("parts"))
+    shards = written(_counted(docs, keep, shard_terms, buckets), "term-shards")
+    parts = _numbered(shards, buckets).groupBy("shard").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "first", "numbers"))).alias("parts"))
     schema = f"rows {shards.schema['rows'].dataType.simpleString()}, starts array<int>, terms array<long>, counts array<int>"
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows, 1):
             terms, parts = batch.column("terms")[0].values.to_numpy(), batch.column("parts")[0].values
-            number = np.zeros(terms.max(initial=-1) + 1, np.int64)
+            number = np.zeros(0, np.int64)  # a shard of empty texts has no words
             if parts is not None:
-                places, numbers = (parts.field(i).flatten().to_numpy() for i in (0, 1))
-                number[places] = numbers
+                number = np.concatenate([part["numbers"].values.to_numpy().astype(np.int64) + part["first"].as_py() for part in parts])
             yield pa.record_batch([batch.column("rows"), batch.column("starts"),
                                    pa.ListArray.from_arrays([0, len(terms)], pa.array(number[terms])), batch.column("counts")],
                                   names=["rows", "starts", "terms", "counts"])

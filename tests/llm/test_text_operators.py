@@ -216,6 +216,20 @@ def test_transcripts_recover_unmarked_turns():
     assert transcripts.turns(None) == transcripts.turns(" \n") == []
 
 
+def test_transcripts_keep_text_that_looks_like_a_marker():
+    asked = "summarise\nContext: the paper says x\n\n\nin short"
+    assert transcripts.turns("User: a\nContext: b") == [("user", "a\nContext: b")]
+    assert transcripts.turns(f"User: {asked}\nAssistant: yes\n\nas you say\nUser: ok") == [
+        ("user", asked), ("assistant", "yes\n\nas you say"), ("user", "ok")]
+
+
+def test_patterns_are_not_trusted_for_what_they_say_themselves(spark):
+    """Made-up values: 45 known identifiers among 100 that one phrase introduces."""
+    words = [("room number", f"v{i}", i < 45) for i in range(100)] + [("access key", f"k{i}", i < 9) for i in range(10)]
+    found = personal_data.induced_patterns(spark.createDataFrame(words, "pattern string, value string, seed boolean"))
+    assert [r.pattern for r in found.collect()] == ["access key"]
+
+
 def test_quality_and_toxicity_on_held_out_rows():
     r = random.Random(3)
     good = [_text(i, r.randint(20, 200)).replace("w", "word") for i in range(150)]
@@ -233,7 +247,9 @@ def test_quality_and_toxicity_on_held_out_rows():
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for found in (simhash.near_duplicate_groups(none), substrings.cut_repeats(none), personal_data.masked(none),
                   packing.pack(none, BPE), rules.ledger(none), digests.compared_with_edit(none, 3),
-                  segmentation.sampled_pieces(none, PIECES), transcripts.parsed(none)):
+                  segmentation.sampled_pieces(none, PIECES), transcripts.parsed(none),
+                  quality_model.accepted(none, quality_model.trained(none, labels), 0.3), toxicity.severity(none, toxicity.trained(none, labels))):
         assert found.count() == 0
