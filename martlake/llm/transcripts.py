@@ -35,7 +35,7 @@ FIRST = np.log([0.25, 0.7, 0.05])
 SAME_TURN = np.log([[0.98, 0.01, 0.01], [0.005, 0.98, 0.015], [0.005, 0.015, 0.98]])
 NEXT_TURN = np.log([[0.04, 0.9, 0.06], [0.001, 0.04, 0.959], [0.001, 0.959, 0.04]])
 AFTER_BLANK = np.log([[0.08, 0.85, 0.07], [0.005, 0.15, 0.845], [0.005, 0.845, 0.15]])  # another turn, unless the lines around speak for a paragraph
-MARKED_RIGHT = np.log([0.01, 0.98])  # a marker of another role, of this role
+MARKED_RIGHT = np.log([0.001, 0.98])  # a marker of another role, of this role
 LOOKS_MARKED = np.log(0.02)  # text that begins like a marker
 LONG_LINE = 200
 LONG = np.log([[0.8, 0.2], [0.75, 0.25], [0.4, 0.6]])  # short and long lines by role
