@@ -64,8 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which lets adaptive execution split joins on very busy nodes.
     """
     known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    left = _step(known.select("src", "dst").unionByName(
-        known.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    # both directions come from one row: edges that are worked out twice may differ
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    left = _step(known.select(F.explode(both).alias("edge")).select("edge.*").distinct())
     labels = _step(left.select(F.col("src").alias("node")).distinct()
                     .withColumn("label", F.col("node")))
     left = left.filter("src <> dst")

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from martlake.operators import graphs
 from martlake.operators.graphs import basket_pagerank, connected_components
@@ -104,3 +105,13 @@ def test_star_and_null_edges(spark):
     df = spark.createDataFrame(rows, "src long, dst long")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {**{i: 5 for i in range(5, 500)}, 600: 600, 601: 600}
+
+
+def test_edges_that_differ_when_worked_out_again(spark):
+    def linked(rows):
+        for batch in rows:  # any tree of the same nodes, as tasks may give that read their input in another order
+            nodes = random.SystemRandom().sample(range(50), 50)
+            yield pa.record_batch([pa.array(nodes[1:]), pa.array([random.choice(nodes[:i]) for i in range(1, 50)])], names=["src", "dst"])
+
+    edges = spark.range(1, numPartitions=1).mapInArrow(linked, "src long, dst long")
+    assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(50)}
