@@ -32,9 +32,9 @@ def _spread(codes: np.ndarray) -> np.ndarray:
     return mix(codes.astype(np.uint64) + np.uint64(1))
 
 
-def _step(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Hashes of runs of characters, each one character longer."""
-    return (hashes ^ _spread(codes)) * np.uint64(0x9E3779B97F4A7C15)
+def _step(hashes: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Hashes of runs of characters, each one (spread) character longer."""
+    return (hashes ^ spread) * np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattices:
@@ -69,19 +69,25 @@ class Lattices:
             codes = np.frombuffer("".join(starts).encode("utf-32-le"), "<u4").reshape(-1, size)
             hashes = np.zeros(len(codes), np.uint64)
             for column in codes.T:
-                hashes = _step(hashes, column)
+                hashes = _step(hashes, _spread(column))
             order = np.argsort(hashes)
             self.prefixes.append((hashes[order], np.array(list(starts.values()))[order]))
+            if size == 1:  # single characters are looked up by code: -2 starts no piece
+                self.single = np.full(NO_CHARACTER + 1, -2, np.int32)
+                self.single[codes[:, 0]] = list(starts.values())
 
     def _edges(self, codes: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Piece that ends with each character, for every length (columns), or -1.
         ``left`` counts the characters from each to its word's end."""
         found = np.full((len(codes), self.longest), -1, np.int32)
-        start, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        for size, (known, pieces) in enumerate(self.prefixes, 1):
+        spread, alone = _spread(codes), self.single[codes]
+        found[:, 0] = np.maximum(alone, -1)
+        start = np.flatnonzero(alone > -2)
+        hashes = _step(np.uint64(0), spread[start])
+        for size, (known, pieces) in enumerate(self.prefixes[1:], 2):
             longer = left[start] >= size
             start = start[longer]
-            hashes = _step(hashes[longer], codes[start + size - 1])
+            hashes = _step(hashes[longer], spread[start + size - 1])
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             same = known[at] == hashes
             start, hashes = start[same], hashes[same]
