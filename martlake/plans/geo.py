@@ -9,10 +9,15 @@ check wherever they are looked up.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from martlake.functions.text import normalize_zip
+from martlake.functions.text import normalize_zip, trimmed
 from martlake.operators.entities import customer_profiles, seller_profiles
 from martlake.operators.joins import bounded_broadcast
 from martlake.plans.context import Marketplace
@@ -94,3 +99,38 @@ def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return placed.select("order_id", "order_item_id", "seller_id", "customer_id",
                          haversine_km(F.col("s_lat"), F.col("s_lng"),
                                       F.col("c_lat"), F.col("c_lng")).alias("distance_km"))
+
+
+def standard_city(text: str) -> str:
+    """A city's name without what follows a '/', case, accents and extra blanks."""
+    letters = unicodedata.normalize("NFD", text.split("/", 1)[0].lower())
+    return " ".join("".join(c for c in letters if unicodedata.category(c) != "Mn").split())
+
+
+@F.pandas_udf(StringType())
+def _standard_cities(texts: pd.Series) -> pd.Series:
+    return texts.map(standard_city)
+
+
+def merged_cities(places: DataFrame) -> DataFrame:
+    """One row per standardised city and state of ``places``, which has the
+    columns spelling, state, customer_id, seller_id and zip_prefix.
+
+    Names are standardised once per distinct spelling.  Places without a city
+    ('n/a' included) are left out.
+    """
+    named = places.filter(F.lower(trimmed("spelling")) != "n/a").withColumn("state", F.upper(trimmed("state")))
+    cities = bounded_broadcast(named.select("spelling").distinct().withColumn("city", _standard_cities("spelling")))
+    distinct = {"spellings": "spelling", "customers": "customer_id", "sellers": "seller_id", "zip_prefixes": "zip_prefix"}
+    return (named.join(cities, "spelling").filter("city <> ''").groupBy("city", "state")
+            .agg(*(F.count_distinct(column).alias(name) for name, column in distinct.items())))
+
+
+def city_master(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cities of customers, sellers and coordinates with their spellings merged."""
+    m = Marketplace(spark, raw_dir)
+    places = [table.select(F.col(f"{kind}_city").alias("spelling"), F.col(f"{kind}_state").alias("state"),
+                           normalize_zip(f"{kind}_zip_code_prefix").alias("zip_prefix"),
+                           *(F.col(key) for key in ("customer_id", "seller_id") if key in table.columns))
+              for kind, table in (("customer", m.customers), ("seller", m.sellers), ("geolocation", m.geolocation))]
+    return merged_cities(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), places))

@@ -114,17 +114,19 @@ def conform_table(spark: SparkSession, landed: DataFrame, spec: TableSpec,
     before = lake.read(spark, qa_path).count() if stored_schema(spark, qa_path, lake.fmt) else 0
     rejected = _write_counted(quarantine(landed, spec), lambda d: lake.append(d, qa_path),
                               qa_path, lake.fmt) - before
-    def write(df: DataFrame) -> None:
-        if lake.buckets and BUCKET_KEY in spec.keys:
-            bucketed_table_sink(df, lake.catalog_name("conformed", spec.name), kept_path,
-                                BUCKET_KEY, lake.buckets, lake.fmt)
-        else:
-            lake.replace(df, kept_path)
-
-    kept = _write_counted(conform(landed, spec), write, kept_path, lake.fmt)
+    kept = _write_counted(conform(landed, spec), lambda d: replace_conformed(d, spec, lake), kept_path, lake.fmt)
     return kept, rejected
 
 
+def replace_conformed(df: DataFrame, spec: TableSpec, lake: Lake) -> None:
+    """Replace a conformed table, bucketed if the lake stores it that way."""
+    path = lake.conformed_path(spec.name)
+    if lake.buckets and BUCKET_KEY in spec.keys:
+        bucketed_table_sink(df, lake.catalog_name("conformed", spec.name), path, BUCKET_KEY, lake.buckets, lake.fmt)
+    else:
+        lake.replace(df, path)
+
+
 def conform_job(spark: SparkSession, landed: Mapping[str, DataFrame], lake: Lake,
                 tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """Conform every landed table, keyed by conform name.
@@ -220,6 +222,15 @@ def full_refresh(spark: SparkSession, delivery_dir: str, lake: Lake, prefix: str
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def stored_tables(lake: Lake, prefix: str) -> dict[tuple[str, str], str]:
+    """Folder of every table that a full refresh stores, by layer and table
+    name; the names are the same in the landing, conformed and qa layers."""
+    return ({("landing", t.spec.name): lake.landing_path(landing_name(t, prefix)) for t in TABLES}
+            | {("conformed", t.spec.name): lake.conformed_path(t.spec.name) for t in TABLES}
+            | {("qa", t.spec.name): lake.qa_path(t.spec.name) for t in TABLES}
+            | {("star", name): lake.star_path(name) for name in STAR_TABLES})
+
+
 def layer_counts(spark: SparkSession, lake: Lake, prefix: str) -> DataFrame:
     """Row counts of every stored table of a lake, read back from storage:
     layer, table_name, rows."""

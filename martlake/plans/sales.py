@@ -297,6 +297,31 @@ def category_review_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+# A word: letters with their combining marks, beginning with a letter.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+
+
+def complaint_words_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category and word: the reviews whose message holds the word, how
+    many of them score 1 or 2, and that share beside the category's own.
+
+    Only reviews with a score and a message count, in every category of their
+    order's items.
+    """
+    m = Marketplace(spark, raw_dir)
+    order_cats = _items_with_category(m).select("order_id", "category").distinct()
+    told = (m.reviews.filter(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull())
+            .select("order_id", F.col("review_score").isin(1, 2).alias("low"), F.lower("review_comment_message").alias("message")))
+    words = F.array_distinct(F.regexp_extract_all("message", F.lit(WORD), F.lit(0)))
+    per_word = (told.join(order_cats, "order_id").select("category", "low", F.explode(words).alias("word"))
+                .groupBy("category", "word").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("low").alias("low_reviews")))
+    shares = bounded_broadcast(told.select("order_id", "low").join(order_cats, "order_id").groupBy(F.col("category").alias("_category"))
+                               .agg(F.avg(F.col("low").cast("int")).alias("category_low_share")))
+    return (per_word.join(shares, F.col("category").eqNullSafe(F.col("_category")))
+            .select("category", "word", "reviews", "low_reviews", (F.col("low_reviews") / F.col("reviews")).alias("low_share"),
+                    "category_low_share"))
+
+
 def freight_ratio_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items, price, freight and freight/price per seller-state to
     customer-state route."""
