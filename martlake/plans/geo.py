@@ -134,3 +134,16 @@ def city_master(spark: SparkSession, raw_dir: str) -> DataFrame:
                            *(F.col(key) for key in ("customer_id", "seller_id") if key in table.columns))
               for kind, table in (("customer", m.customers), ("seller", m.sellers), ("geolocation", m.geolocation))]
     return merged_cities(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), places))
+
+
+def zip_coverage_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every zip prefix of customers or sellers: how many use it, its
+    coordinate rows, and whether these give a centroid."""
+    m = Marketplace(spark, raw_dir)
+    used = [table.select(normalize_zip(f"{kind}_zip_code_prefix").alias("zip_code_prefix"), f"{kind}_id")
+            for kind, table in (("customer", m.customers), ("seller", m.sellers))]
+    users = (used[0].unionByName(used[1], allowMissingColumns=True).filter("zip_code_prefix IS NOT NULL").groupBy("zip_code_prefix")
+             .agg(F.count_distinct("customer_id").alias("customers"), F.count_distinct("seller_id").alias("sellers")))
+    return (users.join(centroids(m.geolocation), "zip_code_prefix", "left")
+            .select("zip_code_prefix", "customers", "sellers", F.coalesce("rows", F.lit(0)).cast("bigint").alias("geolocation_rows"),
+                    (F.col("lat").isNotNull() & F.col("lng").isNotNull()).alias("has_centroid")))
