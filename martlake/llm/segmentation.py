@@ -6,8 +6,9 @@ way, from the end to the start, in proportion to its weight.  The draws come
 from a hash of the row's key, so a row gets the same pieces in every run.
 Characters without a piece are spelt in bytes, so decoding restores any text.
 
-Both passes go over the words of many texts at once: all first characters,
-then all second ones, and so on.
+Forward filtering goes over the distinct words of many texts at once: all first
+characters, then all second ones, and so on.  Every occurrence of a word then
+draws its own way through the one lattice.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martlake.llm.words import mix, slices
+from martlake.llm.words import mix, range_hashes, slices
 
 SPACE = "▁"  # how pieces write a space
 NO_CHARACTER = 0x110000  # stands for a written SPACE, which no piece may hold
@@ -106,12 +107,16 @@ class Lattices:
         opens[(ends - lengths)[lengths > 0]] = True
         first = np.flatnonzero(opens)
         sizes = np.diff(np.append(first, len(codes)))
-        place = np.arange(len(codes)) - np.repeat(first, sizes)
-        pieces = self._edges(codes, np.repeat(sizes, sizes) - place)
+        _, example, word = np.unique(range_hashes(_spread(codes), first, first + sizes), return_index=True, return_inverse=True)
+        spans = sizes[example]
+        begin = np.cumsum(spans) - spans  # where each distinct word's lattice starts
+        place = np.arange(spans.sum()) - np.repeat(begin, spans)
+        pieces = self._edges(codes[np.repeat(first[example], spans) + place], np.repeat(spans, spans) - place)
         chances = self.weights[pieces]
         chances[pieces[:, 0] < 0, 0] = self.rare
         self._filter(chances, place)
-        drawn = self._draw(chances, pieces, first, sizes, mix(
+        drawn = np.full(len(codes), -1, np.int64)
+        self._draw(drawn, chances, pieces, first, begin[word], sizes, mix(
             np.repeat(mix(keys.astype(np.int64).view(np.uint64)), lengths)[first]
             + (first - np.repeat(ends - lengths, lengths)[first]).astype(np.uint64)))
         return self._spelt_out(drawn, written, ends)
@@ -136,21 +141,21 @@ class Lattices:
                 after[low] /= SMALLEST
                 reach[low[:, None] - back[:sizes]] /= SMALLEST
 
-    def _draw(self, chances: np.ndarray, pieces: np.ndarray, first: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """One piece after the other of every word, from its end: the piece that
-        ends with each character, -1 where none does, -2 for one spelt in bytes."""
-        drawn = np.full(len(chances), -1, np.int64)
-        last, left, step = first + sizes - 1, sizes.copy(), 0
+    def _draw(self, drawn: np.ndarray, chances: np.ndarray, pieces: np.ndarray, first: np.ndarray, begin: np.ndarray,
+              sizes: np.ndarray, seeds: np.ndarray) -> None:
+        """One piece after the other of every word, from its end: ``drawn`` gets
+        the piece that ends with each character, or -2 for one spelt in bytes.
+        A word is at ``first`` in the texts, and its lattice at ``begin``."""
+        last, shift, left, step = begin + sizes - 1, first - begin, sizes.copy(), 0
         while len(last):
             chance = (mix(seeds + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
             size = np.argmax(chances[last] > chance[:, None], axis=1)
             found = pieces[last, size]
-            drawn[last] = np.where(found < 0, -2, found)
+            drawn[last + shift] = np.where(found < 0, -2, found)
             left = left - size - 1
             last = last - size - 1
             more = left > 0
-            last, left, seeds, step = last[more], left[more], seeds[more], step + 1
-        return drawn
+            last, shift, left, seeds, step = last[more], shift[more], left[more], seeds[more], step + 1
 
     def _spelt_out(self, drawn: np.ndarray, written: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         """The drawn pieces of every text, with bytes for characters that have none."""
@@ -195,7 +200,7 @@ def sampled_pieces(docs: DataFrame, model: str, sharpness: float = 1.5) -> DataF
         words = lattices(model, sharpness)
         for batch in slices(rows, 200):
             texts, keys = [t or "" for t in batch.column(1).to_pylist()], batch.column(0).to_numpy(zero_copy_only=False)
-            found = [ids for part in _bounded(texts, 200_000) for ids in words.sample(texts[part], keys[part])]
+            found = [ids for part in _bounded(texts, 500_000) for ids in words.sample(texts[part], keys[part])]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32())),
                                    pa.array([words.decode(p) == t for p, t in zip(found, texts, strict=True)])],
                                   names=["doc_id", "pieces", "restored"])

@@ -50,7 +50,7 @@ class _Powers:
         return cls.up, cls.down
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each range of ``values``, equal for equal ranges."""
     up, down = _Powers.at_least(len(values) + 1)
     sums = np.zeros(len(values) + 1, _U)
@@ -69,7 +69,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every word of ``text``, in order."""
     starts, ends = word_bounds(text)
-    return _range_hashes(_BYTE[np.frombuffer(text, np.uint8)], starts, ends)
+    return range_hashes(_BYTE[np.frombuffer(text, np.uint8)], starts, ends)
 
 
 def window_hashes(words: np.ndarray, width: int, salt: int = 0) -> np.ndarray:
@@ -79,4 +79,4 @@ def window_hashes(words: np.ndarray, width: int, salt: int = 0) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, _U)
     starts = np.arange(count)
-    return _range_hashes(mix(words + _U(salt)) if salt else words, starts, starts + width)
+    return range_hashes(mix(words + _U(salt)) if salt else words, starts, starts + width)
