@@ -7,6 +7,7 @@ import re
 import struct
 from functools import cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # chunks whose characters every regular-expression engine classes alike
 PLAIN = re.compile(r" ?[\n!-~À-ɏ]*").fullmatch
+PLAIN_TEXT = re.compile(r"[ \n!-~À-ɏ]*").fullmatch
 BEFORE_WORD = re.compile(r" (?=\S)")
 CACHED_CHUNKS = 300_000
 
@@ -30,7 +32,8 @@ def _byte_ranks(vocabulary: dict[str, int], special: set[str]) -> dict[bytes, in
 class Encoder(dict):
     """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
 
-    Byte-level BPE never joins what stands before a single space and what
+    A text of plain characters is encoded in one go.  For any other, byte-level
+    BPE never joins what stands before a single space and what
     follows it, so a text's ids are those of its chunks between spaces, and
     most chunks have been seen before: this dictionary keeps their ids, for a
     bounded number of chunks.  Chunks that start or end in white space depend
@@ -62,6 +65,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if PLAIN_TEXT(text) and not self.special(text):
+            return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
         try:
             return self._ids(first) + b"".join(map(self.__getitem__, rest)) if not first[-1:].isspace() \
