@@ -23,6 +23,9 @@ from martlake.llm.storage import written
 from martlake.llm.words import slices
 
 
+SHARDS_PER_FILE = 2  # a task holds a file's shards at once
+
+
 class Vocabulary(dict):
     """Numbers words in the order in which they are looked up."""
 
@@ -33,11 +36,11 @@ class Vocabulary(dict):
 
 def _counted(docs: DataFrame, keep: list[str], shard_terms: int, buckets: int) -> DataFrame:
     """One row per shard: its documents' ``keep`` columns (rows), the matrix in
-    compressed sparse rows (starts, terms, counts), and the words in the order
-    of the numbers in terms, one list for each bucket."""
+    compressed sparse rows (starts, terms, counts: bytes of 32-bit numbers), and
+    the words in the order of the numbers in terms, one text for each bucket."""
     kept = docs.select(F.struct(*keep).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = (f"shard long, rows array<{kept.schema['row'].dataType.simpleString()}>, starts array<int>, terms array<int>, "
-              "counts array<int>, words array<array<binary>>")
+    schema = (f"shard long, rows array<{kept.schema['row'].dataType.simpleString()}>, starts binary, terms binary, "
+              "counts binary, words array<binary>")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -49,11 +52,12 @@ def _counted(docs: DataFrame, keep: list[str], shard_terms: int, buckets: int) -
             order = np.argsort(bucket, kind="stable")
             number = np.empty(len(words), np.int32)
             number[order] = np.arange(len(words))
-            cuts = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
-            dealt = pa.ListArray.from_arrays(cuts, pa.array(list(words), pa.binary()).take(pa.array(order)))
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+            ordered = np.array(list(words), object)[order].tolist()
+            dealt = pa.array([b" ".join(ordered[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
             return pa.record_batch(
                 [pa.array([shard]), pa.ListArray.from_arrays([0, len(documents)], documents),
-                 *(pa.ListArray.from_arrays([0, len(x)], pa.array(x, pa.int32()))
+                 *(pa.array([x.astype(np.int32).tobytes()], pa.binary())
                    for x in (np.array(starts), number[np.concatenate(terms)], np.concatenate(counts))),
                  pa.ListArray.from_arrays([0, buckets], dealt)],
                 names=["shard", "rows", "starts", "terms", "counts", "words"])
@@ -81,14 +85,14 @@ def _numbered(shards: DataFrame, buckets: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = Vocabulary(), TaskContext.get().partitionId() << 40
         for batch in rows:
-            numbers = [np.fromiter(map(words.__getitem__, part.values.to_pylist()), np.int32, len(part)) for part in batch.column(2)]
+            numbers = [np.array([words[word] for word in part.as_py().split()], np.int32).tobytes() for part in batch.column(2)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.full(len(numbers), first)),
-                                   pa.array(numbers, pa.list_(pa.int32()))], names=["shard", "bucket", "first", "numbers"])
+                                   pa.array(numbers, pa.binary())], names=["shard", "bucket", "first", "numbers"])
 
     # sorted, so that a repeated task gives the same numbers
-    return (shards.select("shard", F.posexplode("words").alias("bucket", "words")).filter(F.size("words") > 0)
+    return (shards.select("shard", F.posexplode("words").alias("bucket", "words")).filter(F.octet_length("words") > 0)
             .repartition(buckets, "bucket").sortWithinPartitions("bucket", "shard")
-            .mapInArrow(batches, "shard long, bucket int, first long, numbers array<int>"))
+            .mapInArrow(batches, "shard long, bucket int, first long, numbers binary"))
 
 
 def term_matrix(docs: DataFrame, keep: list[str], shard_terms: int = 1_000_000) -> DataFrame:
@@ -102,19 +106,20 @@ def term_matrix(docs: DataFrame, keep: list[str], shard_terms: int = 1_000_000)
     when it has ``shard_terms`` entries.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = written(_counted(docs, keep, shard_terms, buckets), "term-shards")
+    shards = written(_counted(docs, keep, shard_terms, buckets), "term-shards", SHARDS_PER_FILE)
     parts = _numbered(shards, buckets).groupBy("shard").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "first", "numbers"))).alias("parts"))
     schema = f"rows {shards.schema['rows'].dataType.simpleString()}, starts array<int>, terms array<long>, counts array<int>"
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows, 1):
-            terms, parts = batch.column("terms")[0].values.to_numpy(), batch.column("parts")[0].values
+            starts, terms, counts = (np.frombuffer(batch.column(name)[0].as_py(), np.int32) for name in ("starts", "terms", "counts"))
+            parts = batch.column("parts")[0].values
             number = np.zeros(0, np.int64)  # a shard of empty texts has no words
             if parts is not None:
-                number = np.concatenate([part["numbers"].values.to_numpy().astype(np.int64) + part["first"].as_py() for part in parts])
-            yield pa.record_batch([batch.column("rows"), batch.column("starts"),
-                                   pa.ListArray.from_arrays([0, len(terms)], pa.array(number[terms])), batch.column("counts")],
+                number = np.concatenate([np.frombuffer(part["numbers"].as_py(), np.int32).astype(np.int64) + part["first"].as_py() for part in parts])
+            yield pa.record_batch([batch.column("rows"), *(pa.ListArray.from_arrays([0, len(x)], pa.array(x))
+                                                           for x in (starts, number[terms], counts))],
                                   names=["rows", "starts", "terms", "counts"])
 
     return (shards.select("shard", "rows", "starts", "terms", "counts").join(parts, "shard", "left")

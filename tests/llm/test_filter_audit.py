@@ -34,6 +34,14 @@ def test_matrix_has_one_number_for_each_word(spark):
     assert len(set().union(*found.values())) == len(numbers)
 
 
+def test_few_shards_share_a_file(spark):
+    """Parquet holds all rows of a small file at once, and a shard may have many megabytes."""
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat_ws(' ', sequence(id, id + 9)) AS text").coalesce(1)
+    matrix = term_matrix(docs, ["doc_id"], shard_terms=1000)
+    assert matrix.count() == 10
+    assert len(set(matrix.inputFiles())) >= 5
+
+
 def _audit() -> dict[tuple, tuple]:
     labels = {i: (q == 1, t == 1) for i, q, t in LABELS}
     first = {text or "": i for i, text, *_ in reversed(DOCS)}
