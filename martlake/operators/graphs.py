@@ -1,8 +1,8 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each round is a join plus an aggregation; lineage is cut into the session's
-checkpoint folder every round or every few, so a lost executor recomputes at
-most a few rounds and plans never grow without bound.
+Each round is a join plus an aggregation, written to the session's checkpoint
+folder and read back, so a lost executor repeats one round at most and plans
+never grow without bound.
 """
 
 from __future__ import annotations
@@ -10,21 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.operators.joins import DEFAULT_BROADCAST_ROWS
-from martlake.session import checkpoint_root
 from martlake.sources.storage import stored_copy
 
-CHECKPOINT_EVERY = 5
-
-
-def _persist(df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Materialise one round; cut lineage every ``every`` rounds."""
-    if round_no % every == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def _step(df: DataFrame) -> DataFrame:
     """Write one step of a loop and read it back.
 
@@ -84,7 +71,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-EXTRAPOLATE_EVERY = 6
 CHECK_EVERY = 3
 
 
@@ -100,62 +86,42 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-1
     over the basket-item rows, however large a basket is.  Only baskets with
     at least two items take part.  Returns item, rank (ranks sum to 1).
 
-    Power iteration alone shrinks the error by only ``damping`` per round
-    when the graph has many components.  Those slowest error terms have
-    eigenvalue ±damping, so every few rounds the estimate is extrapolated as
-    (x_k − d²·x_{k−2}) / (1 − d²), which removes them exactly (power
-    extrapolation, Haveliwala et al. 2003); plain rounds then remove the rest.
+    Power iteration alone shrinks the error by only ``damping`` per round.
+    The graph has no directions, so all eigenvalues are real and within
+    ±damping, and Chebyshev's semi-iteration (Golub and Varga 1961) needs half
+    as many rounds: each step goes beyond the plain one, away from the ranks
+    before the last, by a weight that follows from ``damping``.
+
+    Ranks are joined by shuffles, so their number isn't bounded by what one
+    process can hold.
     """
-    sized = baskets.join(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("size")),
-                         "basket").filter(F.col("size") >= 2)
-    sized = _persist(sized, 0)
-    nodes = sized.groupBy("item").agg(
+    # rounds shuffle numbers, which are shorter than names; stored at once, they stay the same
+    number = F.monotonically_increasing_id()
+    sizes = _step(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
+                  .filter(F.col("size") >= 2).withColumn("b", number))
+    sized = baskets.join(sizes, "basket")
+    nodes = _step(sized.groupBy("item").agg(
         F.sum(F.col("size") - 1).cast("double").alias("out_weight"),
-        F.count(F.lit(1)).alias("degree"))
+        F.count(F.lit(1)).alias("degree")).withColumn("i", number))
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("item", F.lit(0.0).alias("rank"))
-    ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n_nodes))
-                     .withColumn("_old", F.col("rank")), 0)
-    # basket-item rows stay hash-partitioned by basket for every round, so the
-    # per-basket sum and its join back need no shuffle; item shares are
-    # broadcast when the item count is within the broadcast bound
-    incidence = sized.select("basket", "item").repartition("basket").cache()
-    small = n_nodes <= DEFAULT_BROADCAST_ROWS
-    d2 = damping * damping
-    pending = []
+    incidence = _step(sized.join(nodes.select("item", "i"), "item").select("b", "i"))
+    ranks = nodes.select("i", "out_weight", "degree", F.lit(1.0 / n_nodes).alias("rank"), F.lit(0.0).alias("_old"))
+    weight = 1.0
     for round_no in range(1, max_rounds + 1):
-        share = ranks.select("item", (F.col("rank") / F.col("out_weight")).alias("share"))
-        share = F.broadcast(share) if small else share
-        basket_share = (incidence.join(share, "item")
-                        .groupBy("basket").agg(F.sum("share").alias("basket_share")))
-        received = (incidence.join(basket_share, "basket")
-                    .groupBy("item").agg(F.sum("basket_share").alias("received")))
-        stepped = (F.lit((1 - damping) / n_nodes) + F.lit(damping) * (
-            F.coalesce("received", F.lit(0.0)) - F.col("degree") * F.col("rank") / F.col("out_weight")))
-        if round_no % EXTRAPOLATE_EVERY == 0:
-            # ranks.rank is x_{k-1} and ranks._old is x_{k-2}; stepped is x_k
-            stepped = (stepped - F.lit(d2) * F.col("_old")) / F.lit(1 - d2)
+        # merge joins: broadcasts would send all ranks through the driver in each round
+        share = ranks.select("i", (F.col("rank") / F.col("out_weight")).alias("share")).hint("merge")
+        basket_share = incidence.join(share, "i").groupBy("b").agg(F.sum("share").alias("basket_share")).hint("merge")
+        received = incidence.join(basket_share, "b").groupBy("i").agg(F.sum("basket_share").alias("received"))
+        plain = F.lit((1 - damping) / n_nodes) + F.lit(damping) * (
+            F.col("received") - F.col("degree") * F.col("rank") / F.col("out_weight"))
         # every node lies in a basket of two or more items, so it always
-        # receives mass and the join with the previous ranks can be inner;
-        # small rank tables are broadcast into the already-grouped side
-        previous = F.broadcast(ranks) if small else ranks
-        new = (received.join(previous, "item", "inner")
-               .select("item", "out_weight", "degree", stepped.alias("rank"),
-                       F.col("rank").alias("_old")))
-        # a checkpoint per round keeps each round's plan small; the rank table
-        # is one row per item, little next to the basket rows it summarises
-        new = _persist(new, round_no, every=1)
-        pending.append(ranks)
-        ranks = new
-        if round_no % CHECK_EVERY:
-            continue  # the next check materialises the cached rounds in one job
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        for old in pending:
-            old.unpersist()
-        pending = []
-        if change is not None and change < tol and round_no % EXTRAPOLATE_EVERY != 0:
-            break
-    else:
-        raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
-    return ranks.select("item", "rank")
+        # receives mass and the join with the previous ranks can be inner
+        ranks = _step(received.join(ranks.hint("merge"), "i").select(
+            "i", "out_weight", "degree", (F.lit(weight) * (plain - F.col("_old")) + F.col("_old")).alias("rank"),
+            F.col("rank").alias("_old")))
+        weight = 1 / (1 - damping ** 2 * weight / (2 if round_no == 1 else 4))
+        if round_no % CHECK_EVERY == 0 and ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] < tol:
+            return nodes.select("item", "i").join(ranks, "i").select("item", "rank")
+    raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")

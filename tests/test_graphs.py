@@ -76,6 +76,25 @@ def test_basket_pagerank_is_the_fixed_point(spark):
         assert abs(got[k] - v) < 1e-10 * max(1.0, v) + 1e-12, k
 
 
+def test_ranks_are_not_broadcast(spark):
+    """Every round would send them all through one process."""
+    df = spark.createDataFrame(_baskets(seed=5), "basket string, item string")
+    calls = []
+
+    def watched(frame, purpose):
+        calls.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored(frame, purpose)
+
+    stored, graphs.stored_copy = graphs.stored_copy, watched
+    try:
+        basket_pagerank(df).collect()
+    finally:
+        graphs.stored_copy = stored
+    rounds = [plan for plan in calls if "_old" in plan]
+    assert 3 <= len(rounds) <= 60
+    assert not any("Broadcast" in plan for plan in rounds)
+
+
 def test_connected_components_smallest_name(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("c", "g"), ("x", "e")]
     df = spark.createDataFrame(edges, "src string, dst string")
