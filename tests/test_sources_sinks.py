@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martlake.plans import jobs
 from martlake.plans.marketplace import TABLES, delivery_file_name
+from martlake.session import scratch_dir
 from martlake.sources.landing import (IncompleteDelivery, check_delivery, csv_scan,
                                       source_completeness, source_manifest)
-from martlake.sources.storage import Lake, SchemaMismatch, append_sink
+from martlake.sources.storage import Lake, SchemaMismatch, append_sink, overwrite_sink
 
 
 def _write(path: str, text: str) -> None:
@@ -130,3 +131,11 @@ def test_schema_check_statuses(spark):
         landed, "sellers", ("seller_id", "seller_zip_code_prefix", "seller_city")).collect()}
     assert rows == {"seller_id": "ok", "seller_zip_code_prefix": "missing", "seller_city": "ok",
                     "loading_date": "extra"}
+
+
+def test_stored_hexadecimal_ids_take_about_half_their_length(spark):
+    rows = spark.range(20_000).selectExpr("md5(string(id)) AS id")
+    path = scratch_dir(spark, "ids")
+    overwrite_sink(rows, path)
+    size = spark.read.format("binaryFile").load(f"{path}/part-*").selectExpr("sum(length)").first()[0]
+    assert size < 0.65 * 32 * 20_000

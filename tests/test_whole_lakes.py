@@ -90,6 +90,26 @@ def test_erasure_cut_short_is_finished_with_the_same_ids(spark, sf0001, monkeypa
     assert lake.read(spark, lake.path("erasure", "pending")).isEmpty()
 
 
+def test_erasure_neither_shuffles_tables_nor_rewrites_those_without_persons(spark, sf0001):
+    ids = spark.createDataFrame([("customer_id", "a"), ("order_id", "b"), ("order_id", None)], erasure.IDS_SCHEMA)
+    orders = spark.createDataFrame([(" a", "x"), ("c", "b "), ("b", "a"), (None, None)], "customer_id string, order_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = erasure.without_ids(orders, ids)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in left.collect()} == {("b", "a"), (None, None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in plan
+    lake = _filled(spark, sf0001)
+    tables = jobs.stored_tables(lake, PREFIX)
+    before = {t: set(lake.read(spark, p).inputFiles()) for t, p in tables.items()}
+    erasure.erase_inactive(spark, lake, PREFIX)
+    kept = {t for t, p in tables.items() if set(lake.read(spark, p).inputFiles()) == before[t]}
+    assert {name for _, name in kept} == {"geolocation", "products", "sellers", "category_translation", "dim_seller", "dim_product"}
+
+
 def test_lake_moves_to_another_format(spark, sf0001):
     old = _filled(spark, sf0001)
     before = {t: old.read(spark, p).count() for t, p in jobs.stored_tables(old, PREFIX).items()}
