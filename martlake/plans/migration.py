@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans.jobs import (SUMMARY_SCHEMA, conform_job, landed_tables, run_concurrently, stored_tables,
                                  transform_job)
-from martlake.plans.releases import rows_changed
+from martlake.plans.releases import rows_changed, table_digest
 from martlake.sources.storage import Lake
 
 
@@ -18,8 +18,8 @@ def check_copy(original: DataFrame, copy: DataFrame, name: str) -> None:
     """Stop unless both tables have the same columns, types and rows."""
     if original.dtypes != copy.dtypes:
         raise CopyDiffers(f"{name}: columns {original.dtypes} became {copy.dtypes}")
-    found = rows_changed(original, copy).first()
-    if found.removed_rows or found.added_rows:
+    if table_digest(original) != table_digest(copy):
+        found = rows_changed(original, copy).first()
         raise CopyDiffers(f"{name}: {found.removed_rows} rows lost, {found.added_rows} rows added")
 
 

@@ -28,6 +28,13 @@ def row_digest(df: DataFrame) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (0, 1)]
 
 
+def table_digest(df: DataFrame) -> tuple:
+    """Number of rows and sums of their hashes: the same for tables that hold
+    the same rows in any order.  Nothing but these sums is shuffled."""
+    hashes = df.select(*row_digest(df))
+    return tuple(hashes.agg(F.count(F.lit(1)), *(F.sum(F.col(c).cast("decimal(20,0)")) for c in hashes.columns)).first())
+
+
 def rows_changed(published: DataFrame, candidate: DataFrame) -> DataFrame:
     """One row: published_rows, candidate_rows, removed_rows and added_rows.
 

@@ -122,3 +122,14 @@ def test_lake_moves_to_another_format(spark, sf0001):
     orders = old.read(spark, old.conformed_path("orders"))
     with pytest.raises(migration.CopyDiffers):
         migration.check_copy(orders, orders.limit(5), "orders")
+
+
+def test_equal_tables_are_told_by_their_sums_alone(spark, monkeypatch):
+    rows = [(i % 7, str(i)) for i in range(50)] + [(None, "x")] * 2
+    table, turned = (spark.createDataFrame(r, "a int, b string") for r in (rows, rows[::-1]))
+    monkeypatch.setattr(migration, "rows_changed", None)  # would shuffle every row
+    migration.check_copy(table, turned, "table")
+    monkeypatch.undo()
+    for other in (rows[1:] + rows[-1:], rows + rows[:1], []):
+        with pytest.raises(migration.CopyDiffers):
+            migration.check_copy(table, spark.createDataFrame(other, "a int, b string"), "table")
