@@ -5,7 +5,8 @@ line break alone doesn't show whether a record ends there.  The number of
 quotes before it does.  So quotes are counted per block of the file first,
 which tells for every block whether it starts inside a quoted field.  Each
 task then joins the lines of its block to records.  A record that goes on in
-later blocks is put together from one piece per block.
+later blocks is put together from one piece per block.  Files in which every
+line is a record need none of that.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import csv
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.sources.landing import CSV_OPTIONS, csv_scan
@@ -33,9 +34,21 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
 
 
+def _quotes() -> Column:
+    return F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+
+
+def _records_are_lines(spark: SparkSession, path: str) -> bool:
+    """Whether no record of the file spans lines.  Lines that CSV readers treat
+    in different ways, blank ones and those with carriage returns, don't count
+    as records."""
+    unlike = (_quotes() % 2 == 1) | F.col("value").contains("\r") | F.col("value").rlike(r"^[\x00-\x20]+$")
+    return _lines(spark, [path]).filter(unlike).isEmpty()
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """For every block, whether it starts and whether it ends inside a quoted field."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = _quotes()
     until = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
     return (lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes")).select(
         "file", "block", ((until - F.col("quotes")) % 2 == 1).alias("starts_inside"), (until % 2 == 1).alias("ends_inside")))
@@ -127,7 +140,10 @@ def parts_scan(spark: SparkSession, files: Sequence[tuple[str, int]], block_byte
         alike = [(path, size) for path, size in files if headers[path] == header]
         large = [path for path, size in alike if size > block_bytes or found[path][1]]
         small = [path for path, _ in alike if path not in large]
-        scans += [split_csv_scan(spark, large, header)] if large else []
+        lines = [path for path in large if _records_are_lines(spark, path)]
+        spanning = [path for path in large if path not in lines]
+        scans += [csv_scan(spark, lines, multiLine="false", lineSep="\n").toDF(*header)] if lines else []
+        scans += [split_csv_scan(spark, spanning, header)] if spanning else []
         scans += [csv_scan(spark, small)] if small else []
     out = scans[0].select(*map(quote_name, columns))
     for scan in scans[1:]:

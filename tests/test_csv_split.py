@@ -48,6 +48,20 @@ def test_blocks_anywhere_give_the_same_rows(spark, tmp_path, block):
         tuple(r[c] or None for c in COLUMNS) for r in rows[:20])
 
 
+def test_records_on_one_line_are_not_joined_in_python(spark, tmp_path):
+    """Made-up rows with quotes, commas and empty fields, but no line breaks."""
+    rows = [{"id": str(i), "title": ["", "a, b", 'say "x"', " t "][i % 4], "message": "é" * (i % 7)} for i in range(80)]
+    path = _write(tmp_path / "a.csv", COLUMNS, rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        scan = parts_scan(spark, [path])
+        assert Counter(tuple(r) for r in scan.collect()) == Counter(tuple(r[c] or None for c in COLUMNS) for r in rows)
+        assert scan.rdd.getNumPartitions() > 2
+        assert "MapInArrow" not in scan._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_parts_with_other_columns_land_nothing(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lake, rows = Lake(str(tmp_path / "lake")), _rows(5, 1)
