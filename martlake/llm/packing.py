@@ -14,6 +14,7 @@ padding, and related texts stand together.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from martlake.llm.tokens import encoder
 from martlake.llm.words import slices
 
 END_OF_TEXT = 0
+PARTITION_TOKENS = 6_000_000  # sorted by one task
 K1, B = 1.2, 0.75  # BM25's usual weights of term frequency and text length
 FIELDS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
           "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
@@ -132,30 +134,34 @@ def pack_shard(documents: list[np.ndarray], window: int, corpus: Corpus | None =
 
 
 def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, the token ids of every text and their number."""
+    """doc_id, the token ids of every text and their number.
+
+    Each task adds a row in which only ``have`` is set: how many of its
+    documents have each token.  So these are counted without another pass.
+    """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = encoder(tokenizer), END_OF_TEXT.to_bytes(4, "little")
+        chunks, end, have = encoder(tokenizer), END_OF_TEXT.to_bytes(4, "little"), np.zeros(0, np.int64)
         for batch in slices(rows):
             ids = [chunks.encode(text.as_py() or "") + end for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()),
-                                   pa.array([len(x) // 4 for x in ids], pa.int64())], names=["doc_id", "ids", "doc_tokens"])
+            more = np.bincount(np.concatenate([np.unique(np.frombuffer(x, "<u4")) for x in ids]), minlength=len(have))
+            more[:len(have)] += have
+            have = more
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                                   pa.nulls(len(ids), pa.list_(pa.int64()))], names=names)
         chunks.clear()  # later tasks of this process need the memory
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+                               pa.array([have], pa.list_(pa.int64()))], names=names)
 
+    names = ["doc_id", "ids", "doc_tokens", "have"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        batches, "doc_id long, ids binary, doc_tokens long")
+        batches, "doc_id long, ids binary, doc_tokens long, have array<long>")
 
 
 def _corpus(tokens: DataFrame) -> Corpus:
     """Counts over all documents; they grow with the vocabulary only."""
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows):
-            found = [np.unique(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(0)]
-            terms, have = np.unique(np.concatenate([np.zeros(0, "<u4"), *found]), return_counts=True)
-            yield pa.record_batch([pa.array(terms.astype(np.int64)), pa.array(have.astype(np.int64))], names=["term", "have"])
-
-    counts = (tokens.select("ids").mapInArrow(batches, "term long, have long")
+    counts = (tokens.filter("have IS NOT NULL").select(F.posexplode("have").alias("term", "have")).filter("have > 0")
               .groupBy("term").agg(F.sum("have").alias("have")).collect())
-    size, mean = tokens.agg(F.count(F.lit(1)), F.avg("doc_tokens")).first()
+    size, mean = tokens.agg(F.count("doc_tokens"), F.avg("doc_tokens")).first()
     have = np.zeros(max((r.term for r in counts), default=0) + 1, np.int64)
     have[[r.term for r in counts]] = [r.have for r in counts]
     return Corpus(size, mean or 1.0, have)
@@ -173,15 +179,26 @@ def _by_content(tokens: DataFrame, corpus: Corpus, telling: int = 8) -> DataFram
         best = np.argsort(-weights, kind="stable")[:telling]
         return np.sort(rank[terms[best][weights[best] > 0]]).tobytes()
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(rows):
-            keys = [key(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary())], names=["doc_id", "ids", "row", "key"])
+    def keyed(rows: DataFrame, bounds: list[tuple[bytes, int]]) -> DataFrame:
+        def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(rows):
+                keys = [key(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(1)]
+                parts = [bisect(bounds, place) for place in zip(keys, batch.column(2).to_pylist(), strict=True)]
+                yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary()), pa.array(parts, pa.int32())],
+                                      names=["doc_id", "ids", "row", "key", "part"])
+
+        return rows.mapInArrow(batches, "doc_id long, ids binary, row long, key binary, part int")
 
     # row numbers spread documents with equal tokens over partitions
-    return (tokens.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
-            .mapInArrow(batches, "doc_id long, ids binary, row long, key binary")
-            .repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids"))
+    rows = tokens.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
+    parts = 1 + int(corpus.size * corpus.mean_length / PARTITION_TOKENS)
+    bounds = []
+    if parts > 1:  # a few keys tell where to part all; Spark's own ranges would need every key twice
+        some = sorted((bytes(r.key), r.row) for r in keyed(rows.sample(min(1.0, 100 * parts / corpus.size), seed=1), [])
+                      .select("key", "row").collect())
+        bounds = [some[len(some) * i // parts] for i in range(1, parts)] if some else []
+    return (keyed(rows, bounds).repartitionById(parts, F.col("part"))
+            .sortWithinPartitions("key", "row").select("doc_id", "ids"))
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: int = 4096,
@@ -226,4 +243,4 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_documents: i
 
     tokens = written(_tokenized(docs, tokenizer), "tokens")
     corpus = _corpus(tokens)
-    return _by_content(tokens, corpus).mapInArrow(batches, SCHEMA)
+    return _by_content(tokens.filter("have IS NULL"), corpus).mapInArrow(batches, SCHEMA)

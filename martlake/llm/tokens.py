@@ -5,17 +5,21 @@ from __future__ import annotations
 import json
 import re
 import struct
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 # how byte-level BPE splits a text before merging
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+SPLIT = WORDS + r"|\s+(?!\S)|\s+"
+# the same split where white space stands alone; without looking ahead it takes two thirds of the time
+SPLIT_SINGLE = WORDS + r"|\s+"
 # chunks whose characters every regular-expression engine classes alike
 PLAIN = re.compile(r" ?[\n!-~À-ɏ]*").fullmatch
 PLAIN_TEXT = re.compile(r"[ \n!-~À-ɏ]*").fullmatch
+PLAIN_RUNS = ("  ", "\n\n", " \n", "\n ")
 BEFORE_WORD = re.compile(r" (?=\S)")
 CACHED_CHUNKS = 300_000
 
@@ -42,17 +46,32 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.exact = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         special = {t["content"] for t in model["added_tokens"]}
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
-        self.merges = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
-                                        mergeable_ranks=_byte_ranks(model["model"]["vocab"], special))
+        self.ranks = _byte_ranks(model["model"]["vocab"], special)
+
+    @cached_property
+    def exact(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    @cached_property
+    def merges(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={}, mergeable_ranks=self.ranks)
+
+    @cached_property
+    def single_merges(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bytes", pat_str=SPLIT_SINGLE, special_tokens={}, mergeable_ranks=self.ranks)
+
+    def _plain(self, text: str) -> list[int]:
+        merges = self.merges if any(map(text.__contains__, PLAIN_RUNS)) else self.single_merges
+        return merges.encode_ordinary(text)
 
     def _ids(self, chunk: str) -> bytes:
         if PLAIN(chunk) and not self.special(chunk):
-            ids = self.merges.encode_ordinary(chunk)
+            ids = self._plain(chunk)
         else:
             ids = self.exact.encode(chunk, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -66,7 +85,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         if PLAIN_TEXT(text) and not self.special(text):
-            return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
+            return np.array(self._plain(text), "<u4").tobytes()
         first, *rest = text.split(" ")
         try:
             return self._ids(first) + b"".join(map(self.__getitem__, rest)) if not first[-1:].isspace() \

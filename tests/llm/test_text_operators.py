@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from martlake.llm import (digests, packing, personal_data, quality_model, rules, segmentation, simhash,
                           substrings, toxicity, transcripts)
-from martlake.llm.tokens import encoder
+from martlake.llm.tokens import Encoder, encoder
 
 BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -127,6 +127,13 @@ def test_token_ids_equal_the_tokenizer():
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids
 
 
+def test_single_spaces_are_split_without_looking_ahead():
+    exact, fast = Tokenizer.from_file(BPE), Encoder(BPE)
+    for text, looks_ahead in (("It's a word,\nor two ", False), ("a  b\n\nc \n", True)):
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids
+        assert ("merges" in vars(fast)) == looks_ahead
+
+
 def test_packing_places_every_token_once(docs, rows):
     exact, pieces, sequences = Tokenizer.from_file(BPE), {}, {}
     for r in packing.pack(docs.coalesce(1), BPE, window=128).collect():
@@ -140,6 +147,16 @@ def test_packing_places_every_token_once(docs, rows):
     assert all(r.offset == sum(q.length for q in s if q.offset < r.offset) for s in sequences.values() for r in s)
 
 
+def test_packing_parts_many_documents_evenly(spark, monkeypatch):
+    """Made-up texts, a third of them the same; every document is kept."""
+    monkeypatch.setattr(packing, "PARTITION_TOKENS", 1000)
+    texts = [(i, "the same text" if i % 3 == 0 else f"text {i % 50} of {i % 7} words") for i in range(1500)]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), BPE, window=64)
+    sizes = [r["count"] for r in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    assert {r.doc_id for r in packed.select("doc_id").collect()} == set(range(1500))
+
+
 def test_packing_prefers_similar_documents():
     about = [np.array([t] * 3 + list(range(100 + 9 * i, 109 + 9 * i))) for i, t in enumerate([7, 8, 7, 8])]
     assert [[doc for doc, _, _ in s] for s in packing.pack_shard(about, window=24)] == [[0, 2], [1, 3]]
