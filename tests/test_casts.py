@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from martlake.functions.casts import cast_double, cast_float, cast_int, cast_timestamp
+from martlake.functions.casts import cast_columns, cast_double, cast_float, cast_int, cast_timestamp
 
 INT_CASES = [
     ("7", 7), ("+7", 7), ("  7 ", 7), ("3.7", 3), ("-3.7", -3), ("3.", 3), (".5", 0), (".", None), ("+.", None),
@@ -77,3 +80,12 @@ def test_casts_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert off == on
+
+
+def test_threads_know_the_time_zone_of_a_table(spark):
+    rows = spark.createDataFrame([("2018-01-02 03:04:05",)], "t string")
+    with ThreadPoolExecutor(1) as pool, contextlib.redirect_stdout(io.StringIO()) as plan:
+        typed = pool.submit(cast_columns, rows, {"t": "timestamp"}).result()
+        typed.explain()
+    assert "cast(" in plan.getvalue() and "convert_timezone" not in plan.getvalue()
+    assert typed.select(F.unix_timestamp("t")).first()[0] == 1514862245
