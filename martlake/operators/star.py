@@ -2,9 +2,9 @@
 
 All joins are left outer equi-joins on exact text keys, so unmatched rows
 keep NULL attributes and repeated parent rows multiply their children, as
-the published tables promise.  Only the fixed-size lookups (category
-translation, zip-prefix coordinates) are broadcast, and only after their
-size is checked.
+the published tables promise.  Only lookups (category translation, zip-prefix
+coordinates, measures of products) are broadcast, and only after their size is
+checked.
 """
 
 from __future__ import annotations
@@ -46,11 +46,15 @@ def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def join_items_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each item with its product's weight and volume."""
-    dims = products.select(
+    """Each item with its product's weight and volume.
+
+    These are broadcast while products are few, so that the wide item rows
+    needn't be shuffled by product.
+    """
+    dims = bounded_broadcast(products.select(
         "product_id", "product_weight_g",
         product_volume("product_length_cm", "product_height_cm",
-                       "product_width_cm").alias("product_volume_cm3"))
+                       "product_width_cm").alias("product_volume_cm3")))
     return items.join(dims, "product_id", "left")
 
 

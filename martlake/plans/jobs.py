@@ -121,7 +121,7 @@ def conform_table(spark: SparkSession, landed: DataFrame, spec: TableSpec,
 def replace_conformed(df: DataFrame, spec: TableSpec, lake: Lake) -> None:
     """Replace a conformed table, bucketed if the lake stores it that way."""
     path = lake.conformed_path(spec.name)
-    if lake.buckets and BUCKET_KEY in spec.keys:
+    if lake.buckets and is_bucketed(spec):
         bucketed_table_sink(df, lake.catalog_name("conformed", spec.name), path, BUCKET_KEY, lake.buckets, lake.fmt)
     else:
         lake.replace(df, path)
@@ -151,11 +151,16 @@ def landed_tables(spark: SparkSession, lake: Lake, prefix: str) -> dict[str, Dat
             for t in TABLES}
 
 
-# Conformed tables whose required keys include this column are bucketed on it
-# when the lake asks for buckets: orders and their items, payments and reviews.
+# Conformed tables whose first required key is this column are bucketed on it
+# when the lake asks for buckets: orders and their items and payments.  Reviews
+# are not, since that would shuffle their texts, while joins need only scores.
 BUCKET_KEY = "order_id"
 
 
+def is_bucketed(spec: TableSpec) -> bool:
+    return spec.keys[0] == BUCKET_KEY
+
+
 def _stored_at(spark: SparkSession, name: str, path: str) -> bool:
     """Whether the catalog table ``name`` exists and keeps its data at ``path``."""
     if not spark.catalog.tableExists(name):
@@ -173,7 +178,7 @@ def conformed_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     out = {}
     for t in TABLES:
         name = lake.catalog_name("conformed", t.spec.name)
-        if lake.buckets and BUCKET_KEY in t.spec.keys and _stored_at(spark, name, lake.conformed_path(t.spec.name)):
+        if lake.buckets and is_bucketed(t.spec) and _stored_at(spark, name, lake.conformed_path(t.spec.name)):
             out[t.spec.name] = spark.table(name)
         else:
             out[t.spec.name] = lake.read(spark, lake.conformed_path(t.spec.name))
